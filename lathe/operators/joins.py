@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a dimension table for broadcast once its row count is checked.
+
+    Configuration tables (serving entities, bucket offsets) are small by
+    nature, but nothing guarantees it, so the count is taken first.  Above
+    ``max_rows`` the frame is returned unmarked and Catalyst and AQE pick the
+    join strategy from real sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
