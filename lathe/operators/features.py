@@ -148,17 +148,26 @@ def transform_wide(
     spend_col: str = "monthly_spend",
     plan_col: str = "plan_type",
     flag_col: str = "spend_is_high",
+    naming: str = "category",
 ) -> DataFrame:
-    """The reference shape: spend imputed, the plan column replaced by one
-    ``{plan_col}_{category}`` column per entry, and the flag added.  Names may
-    hold dots or spaces."""
+    """Spend imputed, the plan column replaced by one indicator column per
+    vocabulary entry, and the flag added.
+
+    With ``naming="category"`` indicators are named ``{plan_col}_{category}``
+    (names may hold dots or spaces, and two may differ only in case, which a
+    case-insensitive catalog cannot store); ``naming="position"`` names them
+    ``{plan_col}_{i}`` by vocabulary position instead.
+    """
     out = []
     for name in df.columns:
         if name == spend_col:
             out.append(imputed_spend(F.col(name), state).alias(name))
         elif name == plan_col:
             plan = F.col(name)
-            out.extend(indicator(plan, c).alias(f"{plan_col}_{c}") for c in state.vocabulary)
+            out.extend(
+                indicator(plan, c).alias(f"{plan_col}_{c if naming == 'category' else i}")
+                for i, c in enumerate(state.vocabulary)
+            )
         elif name in state.fill_medians:
             out.append(
                 F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(state.fill_medians[name]))
