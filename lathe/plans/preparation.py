@@ -337,3 +337,94 @@ def infer_task_type(spark: SparkSession, tables: str) -> DataFrame:
     accounts = unique_rows(load(spark, tables, "accounts"))
     return task_profile(accounts, ["target", "churned", "n_orders"])
 
+
+
+# DuckDB SQL for the same results over the same tables.  Split sizes use
+# integer arithmetic: ceil(n / 4), ceil(held / 2) and ceil(n / 5).
+
+_KEYS = "(SELECT DISTINCT account_id FROM accounts)"
+_HASH = "md5('42:' || CAST(account_id AS VARCHAR))"
+
+SPLIT_ASSIGNMENT_SQL = f"""
+WITH a AS {_KEYS},
+n AS (SELECT count(*) AS n, (count(*) + 3) // 4 AS held FROM a),
+z AS (SELECT n - held AS n_train, held - (held + 1) // 2 AS n_val FROM n),
+r AS (SELECT account_id, row_number() OVER (ORDER BY {_HASH}, account_id) - 1 AS rk FROM a)
+SELECT account_id,
+       CASE WHEN rk < n_train THEN 'train' WHEN rk < n_train + n_val THEN 'val' ELSE 'test' END AS split
+FROM r, z
+"""
+
+TWO_WAY_SPLIT_SQL = f"""
+WITH a AS {_KEYS},
+n AS (SELECT count(*) - (count(*) + 4) // 5 AS n_train FROM a),
+r AS (SELECT account_id, row_number() OVER (ORDER BY {_HASH}, account_id) - 1 AS rk FROM a)
+SELECT account_id, CASE WHEN rk < n_train THEN 'train' ELSE 'test' END AS split FROM r, n
+"""
+
+ORDERED_SPLIT_SQL = """
+WITH a AS (SELECT DISTINCT account_id, updated_at FROM accounts),
+n AS (SELECT count(*) AS n, (count(*) + 3) // 4 AS held FROM a),
+z AS (SELECT n - held AS n_train, held - (held + 1) // 2 AS n_val FROM n),
+r AS (SELECT account_id, updated_at, row_number() OVER (ORDER BY updated_at, account_id) - 1 AS rk FROM a)
+SELECT account_id, updated_at,
+       CASE WHEN rk < n_train THEN 'train' WHEN rk < n_train + n_val THEN 'val' ELSE 'test' END AS split
+FROM r, z
+"""
+
+HASH_SPLIT_SQL = f"""
+WITH a AS {_KEYS},
+u AS (SELECT account_id,
+             CAST(('0x' || substr({_HASH}, 1, 8)) AS UBIGINT) / 4294967296.0 AS u FROM a)
+SELECT account_id, CASE WHEN u < 0.75 THEN 'train' WHEN u < 0.875 THEN 'val' ELSE 'test' END AS split
+FROM u
+"""
+
+_SPLIT_ROWS = f"""
+(SELECT r.*, s.split FROM (SELECT DISTINCT ON (account_id) * FROM accounts) r
+ JOIN ({SPLIT_ASSIGNMENT_SQL}) s USING (account_id))
+"""
+
+_STATE = f"""
+m AS (SELECT quantile_cont(CASE WHEN isnan(monthly_spend) THEN NULL ELSE monthly_spend END, 0.5) AS median
+      FROM {_SPLIT_ROWS} WHERE split = 'train'),
+v AS (SELECT DISTINCT plan_type AS category FROM {_SPLIT_ROWS}
+      WHERE split = 'train' AND plan_type IS NOT NULL)
+"""
+
+FITTED_STATE_SQL = f"""
+WITH {_STATE}
+SELECT CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS position, category, median
+FROM v, m
+"""
+
+_IMPUTED = "coalesce(CASE WHEN isnan(r.monthly_spend) THEN NULL ELSE r.monthly_spend END, m.median)"
+
+FLAG_ABOVE_MEDIAN_SQL = f"""
+WITH {_STATE}
+SELECT r.account_id, r.split, {_IMPUTED} AS monthly_spend,
+       CASE WHEN {_IMPUTED} > 2 * m.median THEN 1 ELSE 0 END AS spend_is_high
+FROM {_SPLIT_ROWS} r, m
+"""
+
+ONE_HOT_SQL = f"""
+WITH {_STATE}
+SELECT r.account_id, r.split, v.category,
+       CASE WHEN r.plan_type = v.category THEN 1 ELSE 0 END AS indicator
+FROM {_SPLIT_ROWS} r CROSS JOIN v
+"""
+
+TRANSFORMED_LONG_SQL = f"""
+WITH {_STATE}
+SELECT r.account_id, r.split, {_IMPUTED} AS monthly_spend,
+       CASE WHEN {_IMPUTED} > 2 * m.median THEN 1 ELSE 0 END AS spend_is_high, v.category,
+       CASE WHEN r.plan_type = v.category THEN 1 ELSE 0 END AS indicator
+FROM {_SPLIT_ROWS} r CROSS JOIN v CROSS JOIN m
+"""
+
+INPUT_EXAMPLE_SQL = f"""
+SELECT account_id, monthly_spend, plan_type, tenure_months, n_orders
+FROM {_SPLIT_ROWS} WHERE split = 'train' ORDER BY account_id LIMIT 5
+"""
+
+INGESTED_SQL = "SELECT * FROM accounts"
