@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, ShortType, StructType
 
 from lathe.workspace import ensure_schema
 
@@ -33,11 +34,27 @@ def read_csv(
     options: Mapping[str, str] | None = None,
     schema: StructType | str | None = None,
 ) -> DataFrame:
+    """CSV with a header and inferred types, or exactly the caller's options.
+
+    Inferred integer columns are widened to bigint: inference looks at the
+    values' size, and a schema should not change because a file happens to
+    hold only small numbers.
+    """
     opts = dict(CSV_DEFAULTS) if options is None else dict(options)
     reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if schema is None and str(opts.get("inferSchema", "false")).lower() == "true":
+        df = df.select(
+            *[
+                F.col(f"`{f.name}`").cast("bigint").alias(f.name)
+                if isinstance(f.dataType, (IntegerType, ShortType, ByteType))
+                else F.col(f"`{f.name}`")
+                for f in df.schema.fields
+            ]
+        )
+    return df
 
 
 def read_delta(spark: SparkSession, path: str) -> DataFrame:
