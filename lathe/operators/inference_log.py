@@ -272,3 +272,60 @@ def approx_requesters(log: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_requests"),
         F.approx_count_distinct("requester", rsd).alias("approx_requesters"),
     )
+
+
+def drift_vs_baseline(parsed: DataFrame, baseline: DataFrame, floor: float = 1e-6) -> DataFrame:
+    """Per model and day: stability index and binned KS distance to a baseline.
+
+    ``baseline`` holds reference predictions (column ``prediction``), e.g. the
+    champion's predictions on its validation split.  Its exact deciles are the
+    bin edges for every model and day; shares are floored at ``floor`` for
+    the index, unfloored for KS.
+    """
+    spark = parsed.sparkSession
+    probs = [i / 10 for i in range(1, 10)]
+    names = [f"d{i}" for i in range(1, 10)]
+    ref = baseline.select(F.col("prediction").cast("double").alias("prediction"))
+    edges_row = exact_percentiles(ref, "prediction", probs, names).first()
+    n_base = edges_row["n"]
+    if not n_base:
+        raise ValueError("the baseline has no predictions")
+    edges = [edges_row[n] for n in names]
+
+    def binned(df: DataFrame) -> DataFrame:
+        arr = F.array(*[F.lit(e) for e in edges])
+        return df.withColumn("bin", F.size(F.filter(arr, lambda e: F.col("prediction") >= e)))
+
+    base_counts = binned(ref.where(F.col("prediction").isNotNull())).groupBy("bin").agg(
+        F.count(F.lit(1)).alias("cb")
+    )
+    bins = spark.range(10).select(F.col("id").cast("int").alias("bin"))
+    base_shares = bins.join(base_counts, "bin", "left").select(
+        "bin", (F.coalesce("cb", F.lit(0)) / F.lit(n_base)).alias("share_base")
+    )
+    preds = parsed.where(F.col("prediction").isNotNull()).select(
+        "model_id", utc_day("timestamp").alias("day"), "prediction"
+    )
+    counts = binned(preds).groupBy("model_id", "day", "bin").agg(F.count(F.lit(1)).alias("c"))
+    totals = counts.groupBy("model_id", "day").agg(F.sum("c").alias("n"))
+    grid = totals.crossJoin(F.broadcast(base_shares))
+    shares = grid.join(counts, ["model_id", "day", "bin"], "left").select(
+        "model_id", "day", "bin", "n", (F.coalesce("c", F.lit(0)) / F.col("n")).alias("share"),
+        "share_base",
+    )
+    cum = Window.partitionBy("model_id", "day").orderBy("bin").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    a = F.greatest(F.col("share"), F.lit(floor))
+    b = F.greatest(F.col("share_base"), F.lit(floor))
+    scored = shares.select(
+        "model_id", "day", "n",
+        ((a - b) * F.log(a / b)).alias("_psi"),
+        F.abs(F.sum("share").over(cum) - F.sum("share_base").over(cum)).alias("_gap"),
+    )
+    return scored.groupBy("model_id", "day").agg(
+        F.first("n").cast("bigint").alias("n_day"),
+        F.lit(n_base).cast("bigint").alias("n_baseline"),
+        F.sum("_psi").alias("psi"),
+        F.max("_gap").alias("ks"),
+    )

@@ -75,6 +75,22 @@ def prediction_drift_daily(spark: SparkSession, tables: str) -> DataFrame:
     return log_ops.drift_vs_previous_day(log_ops.parse_log(load(spark, tables, "payload")))
 
 
+def prediction_drift_vs_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Each model's daily served predictions against validation predictions.
+
+    The baseline is what the shipped forest, trained on the train split of
+    the accounts, predicts for the validation accounts.
+    """
+    from lathe.operators import training as tr
+    from lathe.plans.training import account_splits
+
+    splits = account_splits(spark, tables)
+    data = tr.prepare_accounts(splits, "target")
+    model = tr.forest_regressor({"n_estimators": 50, "max_depth": 5}).fit(data.splits["train"])
+    baseline = model.transform(data.splits["val"]).select("prediction")
+    return log_ops.drift_vs_baseline(log_ops.parse_log(load(spark, tables, "payload")), baseline)
+
+
 def usage_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Use and failures per served entity and day."""
     return log_ops.usage(load(spark, tables, "payload"))
