@@ -70,22 +70,26 @@ def split_sizes(n: int, ratios: Sequence[Fraction]) -> dict[str, int]:
     return {"train": n - held, "val": held - n_test, "test": n_test}
 
 
-def _hash_digits(n: int) -> int:
-    """Hex digits of the hash used as bucket, so a bucket holds about a million keys."""
-    digits = 1
-    while digits < 5 and n / 16**digits > 1_000_000:
-        digits += 1
-    return max(2, digits)
+# Hex digits of the hash used as bucket: 65,536 buckets, so even 10^12 keys
+# leave about 15 million in the one or two buckets that must be sorted, while
+# the table of bucket counts stays small enough to collect and broadcast.
+HASH_DIGITS = 4
+
+
+def _bucket_counts(keyed: DataFrame) -> list[tuple]:
+    return sorted((r["_bucket"], r["count"]) for r in keyed.groupBy("_bucket").count().collect())
 
 
 def _ranked_assignment(
-    keyed: DataFrame, key: str, sort_cols: Sequence[str], sizes: dict[str, int]
+    keyed: DataFrame,
+    key: str,
+    sort_cols: Sequence[str],
+    sizes: dict[str, int],
+    counts: list[tuple] | None = None,
 ) -> DataFrame:
     """Assign splits to ``keyed`` (key, sort columns, ``_bucket``) by exact rank."""
     spark = keyed.sparkSession
-    counts = sorted(
-        (r["_bucket"], r["count"]) for r in keyed.groupBy("_bucket").count().collect()
-    )
+    counts = counts if counts is not None else _bucket_counts(keyed)
     names = list(sizes)
     cuts = []
     total = 0
@@ -133,15 +137,15 @@ def assign_splits(
 ) -> DataFrame:
     """One row per distinct key: ``key, split`` for a shuffled exact split."""
     parsed = parse_ratios(ratios, validate)
-    distinct = keys.select(key).distinct()
-    n = distinct.count()
-    sizes = split_sizes(n, parsed)
-    digits = _hash_digits(n)
-    keyed = distinct.select(
-        key,
-        seeded_md5(seed, key).alias("_h"),
-    ).withColumn("_bucket", F.substring("_h", 1, digits))
-    return _ranked_assignment(keyed, key, ["_h"], sizes)
+    keyed = (
+        keys.select(key)
+        .distinct()
+        .select(key, seeded_md5(seed, key).alias("_h"))
+        .withColumn("_bucket", F.substring("_h", 1, HASH_DIGITS))
+    )
+    counts = _bucket_counts(keyed)
+    sizes = split_sizes(sum(c for _, c in counts), parsed)
+    return _ranked_assignment(keyed, key, ["_h"], sizes, counts)
 
 
 def assign_ordered_splits(

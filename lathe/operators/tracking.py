@@ -27,7 +27,7 @@ def unique_runs(runs: DataFrame) -> DataFrame:
 
 def studies(runs: DataFrame) -> DataFrame:
     """``study_run_id, experiment_id, batch_id, model_family, status, start_time, end_time``."""
-    return unique_runs(runs).where(F.col("parent_run_id").isNull()).select(
+    return unique_runs(runs.where(F.col("parent_run_id").isNull())).select(
         F.col("run_id").alias("study_run_id"),
         "experiment_id",
         F.col("tags")["batch_id"].alias("batch_id"),
@@ -45,7 +45,7 @@ def _int_param(text: Column) -> Column:
 
 def trials(runs: DataFrame) -> DataFrame:
     """Every trial with its study's batch and family (NULL when the study is missing)."""
-    t = unique_runs(runs).where(F.col("parent_run_id").isNotNull())
+    t = unique_runs(runs.where(F.col("parent_run_id").isNotNull()))
     s = studies(runs).select("study_run_id", "batch_id", "model_family")
     return t.join(s, t["parent_run_id"] == s["study_run_id"], "left").select(
         "run_id",
@@ -178,7 +178,7 @@ def top_trials_per_experiment(runs: DataFrame, k: int = 3) -> DataFrame:
 def study_summary(runs: DataFrame) -> DataFrame:
     """Trial counts by status and duration of every study."""
     s = studies(runs)
-    t = unique_runs(runs).where(F.col("parent_run_id").isNotNull())
+    t = unique_runs(runs.where(F.col("parent_run_id").isNotNull()))
     counts = t.groupBy("parent_run_id").agg(
         F.count(F.lit(1)).alias("n_trials"),
         F.count_if(F.col("status") == "FINISHED").alias("n_finished"),
@@ -204,7 +204,7 @@ def study_summary(runs: DataFrame) -> DataFrame:
 
 def depth_effect(runs: DataFrame) -> DataFrame:
     """Mean and best validation rmse per experiment and forest depth (NULL = unlimited)."""
-    t = unique_runs(runs).where(F.col("parent_run_id").isNotNull())
+    t = unique_runs(runs.where(F.col("parent_run_id").isNotNull()))
     rmse = F.col("metrics")["rmse"]
     kept = t.where(
         F.map_contains_key("params", "max_depth") & rmse.isNotNull() & ~F.isnan(rmse)

@@ -97,11 +97,16 @@ class PreparedData:
         return PipelineModel(stages=[*self.stages(), model])
 
 
-def _vectorise(df: DataFrame, key: str, label: str, stages: list, partitions: int) -> DataFrame:
+def _vectorise(
+    df: DataFrame, key: str, label: str, stages: list, partitions: int, fit_rows: bool = False
+) -> DataFrame:
+    """``key, label, features`` for every row; rows to fit on also need a label."""
     out = df
     for s in stages:
         out = s.transform(out)
     out = out.select(key, F.col(label).cast("double").alias("label"), "features")
+    if fit_rows:
+        out = out.where(F.col("label").isNotNull())
     return cut_lineage(out.repartition(partitions, key).sortWithinPartitions(key))
 
 
@@ -120,7 +125,10 @@ def prepare_accounts(
     )
     parts = train.sparkSession.sparkContext.defaultParallelism
     stages = [featurizer, assembler]
-    vectors = {name: _vectorise(df, key, label, stages, parts) for name, df in splits.items()}
+    vectors = {
+        name: _vectorise(df, key, label, stages, parts, fit_rows=name == "train")
+        for name, df in splits.items()
+    }
     inputs = ["monthly_spend", "plan_type", *fill_cols, *passthrough]
     return PreparedData(key, label, featurizer, assembler, vectors, inputs)
 
@@ -128,16 +136,36 @@ def prepare_accounts(
 def prepare_arrays(
     splits: dict[str, DataFrame], label: str, array_col: str, key: str
 ) -> PreparedData:
-    """Vectorise a fixed-length numeric array column as the features."""
+    """Vectorise a fixed-length numeric array column as the features.
+
+    A missing array, or a missing or NaN element, takes the train mean of
+    that position, so every row gets a prediction.
+    """
     from pyspark.ml.functions import array_to_vector
 
+    train = splits["train"]
+    means = (
+        train.select(F.posexplode(F.col(array_col).cast("array<double>")).alias("i", "v"))
+        .where(F.col("v").isNotNull() & ~F.isnan("v"))
+        .groupBy("i")
+        .agg(F.avg("v").alias("m"))
+        .orderBy("i")
+        .collect()
+    )
+    fill = F.array(*[F.lit(r["m"]) for r in means])
+
     class _ArrayToVector:
         def transform(self, df):
-            return df.withColumn("features", array_to_vector(F.col(array_col).cast("array<double>")))
+            arr = F.coalesce(F.col(array_col).cast("array<double>"), fill)
+            filled = F.transform(
+                arr, lambda v, i: F.when(v.isNull() | F.isnan(v), fill[i]).otherwise(v)
+            )
+            return df.withColumn("features", array_to_vector(filled))
 
-    parts = splits["train"].sparkSession.sparkContext.defaultParallelism
+    parts = train.sparkSession.sparkContext.defaultParallelism
     vectors = {
-        name: _vectorise(df, key, label, [_ArrayToVector()], parts) for name, df in splits.items()
+        name: _vectorise(df, key, label, [_ArrayToVector()], parts, fit_rows=name == "train")
+        for name, df in splits.items()
     }
     return PreparedData(key, label, None, VectorAssembler(inputCols=[], outputCol="_unused"),
                         vectors, [array_col])

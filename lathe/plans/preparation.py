@@ -63,6 +63,7 @@ def write_split_tables(
     ws: Workspace,
     key: str = KEY,
     prefix: str = "",
+    present: list[str] | None = None,
 ) -> dict[str, str]:
     """Write every split's full rows in one pass and expose each as a table.
 
@@ -70,16 +71,15 @@ def write_split_tables(
     external table over its partition folder, replaced on every run.
     """
     spark = rows.sparkSession
-    names = [r[0] for r in assignment.select("split").distinct().collect()]
+    names = [r[0] for r in assignment.select("split").distinct().collect()] if present is None else present
     joined = unique_rows(rows, key).join(assignment.select(key, "split"), key)
     base = ws.path("stage", f"{prefix}splits")
     joined.write.mode("overwrite").partitionBy("split").parquet(base)
     tables = {}
-    present = set(names)
     for name in spl.SPLITS:
         table = ws.table(f"{prefix}{name}")
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        if name not in present:
+        if name not in names:
             continue
         spark.catalog.createTable(table, path=f"{base}/split={name}", source="parquet")
         tables[name] = table
@@ -102,7 +102,7 @@ def split_stage(
     assignment.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     sizes = {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
-    tables = write_split_tables(ingested, stored, ws)
+    tables = write_split_tables(ingested, stored, ws, present=[k for k, v in sizes.items() if v])
     return SplitResult(stored, sizes, tables)
 
 
