@@ -189,6 +189,9 @@ class Family:
     param_text: Callable[[dict], dict[str, str]] = field(
         default=lambda p: {k: ("None" if v is None else str(v)) for k, v in p.items()}
     )
+    # Trials fitted at once.  Boosted trees are long chains of small jobs and
+    # small models, so more of them can overlap than deep forests can.
+    parallelism: int = 2
 
 
 # Deep trees grow level by level, one distributed pass per group of nodes.
@@ -252,8 +255,10 @@ LINEAR_GRID = tuple(
 )
 
 RANDOM_FOREST = Family("random_forest", "regression", forest_regressor, FOREST_GRID)
-GRADIENT_BOOSTED = Family("gradient_boosted_trees", "regression", gbt_regressor, GBT_GRID)
-LINEAR = Family("linear_regression", "regression", linear_regressor, LINEAR_GRID)
+GRADIENT_BOOSTED = Family(
+    "gradient_boosted_trees", "regression", gbt_regressor, GBT_GRID, parallelism=6
+)
+LINEAR = Family("linear_regression", "regression", linear_regressor, LINEAR_GRID, parallelism=6)
 FOREST_CLASSIFIER = Family("random_forest_classifier", "classification", forest_classifier, FOREST_GRID)
 
 
@@ -292,7 +297,7 @@ def run_trials(
     data: PreparedData,
     family: Family,
     points: Sequence[dict],
-    parallelism: int = 2,
+    parallelism: int | None = None,
     save_root: str | None = None,
 ) -> list[TrialResult]:
     """Fit every parameter set on train and score it on val, a few at a time.
@@ -316,7 +321,8 @@ def run_trials(
             save_model(data, model, result.path)
         return result
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism if parallelism is not None else family.parallelism
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         return list(pool.map(one, enumerate(points)))
 
 
