@@ -164,3 +164,11 @@ def test_threshold_gate_equality_and_zero(spark):
     )
     got = {(r[0], r[1]): r["passes"] for r in reg.threshold_gate(vs, {"rmse": 10.0, "accuracy": 0.0}).collect()}
     assert got == {("m", 1): True, ("m", 2): False, ("n", 1): True, ("n", 2): False}
+
+
+def test_exact_percentiles_keep_null_group(spark):
+    df = spark.createDataFrame(
+        [(None, 1.0), (None, 3.0), ("a", 5.0), ("a", None), ("b", None)], "g string, v double"
+    )
+    got = {r["g"]: (r["n"], r["m"]) for r in exact_percentiles(df, "v", [0.5], ["m"], ["g"]).collect()}
+    assert got == {None: (2, 2.0), "a": (1, 5.0), "b": (0, None)}
