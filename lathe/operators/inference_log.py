@@ -277,7 +277,7 @@ def approx_requesters(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 def drift_vs_baseline(parsed: DataFrame, baseline: DataFrame, floor: float = 1e-6) -> DataFrame:
     """Per model and day: stability index and binned KS distance to a baseline.
 
-    ``baseline`` holds reference predictions (column ``prediction``), e.g. the
+    ``baseline`` holds the predictions to compare with (column ``prediction``), e.g. the
     champion's predictions on its validation split.  Its exact deciles are the
     bin edges for every model and day; shares are floored at ``floor`` for
     the index, unfloored for KS.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lathe.functions.metrics import macro_f1, regression_metrics
 from lathe.operators import splits as spl
 from lathe.operators import training as tr
-from lathe.plans.preparation import KEY, unique_rows
+from lathe.plans.preparation import KEY, LABELS, RAW_FEATURES, unique_rows
 from lathe.plans.registry_store import RegistryStore, now
 from lathe.sources.ingest import load
 from lathe.workspace import Workspace, cut_lineage
@@ -26,8 +26,12 @@ SEARCH_SEED = 42
 
 
 def account_splits(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    """Raw account rows of each split (repeated rows once)."""
-    accounts = unique_rows(load(spark, tables, "accounts"))
+    """Raw account rows of each split (repeated rows once), training columns only.
+
+    Only the key, the raw features and the labels are kept before the rows
+    are materialised, so wide free-text columns are never copied.
+    """
+    accounts = unique_rows(load(spark, tables, "accounts").select(KEY, *RAW_FEATURES, *LABELS))
     assignment = spl.assign_splits(accounts, KEY)
     rows = cut_lineage(accounts.join(assignment, KEY))
     return {s: rows.where(F.col("split") == s).drop("split") for s in spl.SPLITS}
