@@ -329,3 +329,104 @@ def drift_vs_baseline(parsed: DataFrame, baseline: DataFrame, floor: float = 1e-
         F.sum("_psi").alias("psi"),
         F.max("_gap").alias("ks"),
     )
+
+
+def request_features(log: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``model_id, day, feature, value``: numeric features of every logged record.
+
+    Each request's ``dataframe_records`` are exploded; a feature that is
+    missing, not a JSON number, or NaN gives no row for that record.
+    """
+    narrow = once_per_request(log.select("request_id", "request_time", "served_entity_id", "request"))
+    records = narrow.select(
+        F.col("served_entity_id").alias("model_id"),
+        utc_day("request_time").alias("day"),
+        F.explode(
+            F.try_variant_get(F.try_parse_json("request"), "$.dataframe_records", "array<variant>")
+        ).alias("_rec"),
+    )
+    stacked = records.select(
+        "model_id",
+        "day",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f).alias("feature"),
+                        json_number(F.try_variant_get("_rec", f"$.{f}", "variant")).alias("value"),
+                    )
+                    for f in features
+                ]
+            )
+        ).alias("_f"),
+    )
+    return stacked.select("model_id", "day", "_f.feature", "_f.value").where(
+        F.col("value").isNotNull() & ~F.isnan("value")
+    )
+
+
+def binned_drift(
+    current: DataFrame, baseline: DataFrame, keys: Sequence[str], floor: float = 1e-6
+) -> DataFrame:
+    """Stability index and binned KS of ``current`` against ``baseline`` per feature.
+
+    ``baseline`` has ``feature, value``; ``current`` has ``keys..., feature,
+    value``.  Each feature's exact baseline deciles are its bin edges.  One
+    row per key group and feature: ``keys..., feature, n, n_baseline, psi, ks``.
+    """
+    probs = [i / 10 for i in range(1, 10)]
+    names = [f"d{i}" for i in range(1, 10)]
+    # Fitted once: one row of nine edges per feature, so it is collected and
+    # broadcast as a literal table instead of being recomputed per use.
+    fitted = [
+        (r["feature"], r["n"], [r[n] for n in names])
+        for r in exact_percentiles(baseline, "value", probs, names, ["feature"]).collect()
+        if r["n"]
+    ]
+    edges = F.broadcast(
+        current.sparkSession.createDataFrame(
+            fitted, "feature string, n_baseline bigint, _edges array<double>"
+        )
+    )
+
+    def binned(df: DataFrame) -> DataFrame:
+        return df.join(edges, "feature").withColumn(
+            "bin", F.size(F.filter("_edges", lambda e: F.col("value") >= e))
+        )
+
+    base_counts = binned(baseline.where(F.col("value").isNotNull() & ~F.isnan("value"))).groupBy(
+        "feature", "n_baseline", "bin"
+    ).agg(F.count(F.lit(1)).alias("cb"))
+    counts = binned(current).groupBy(*keys, "feature", "bin").agg(F.count(F.lit(1)).alias("c"))
+    totals = counts.groupBy(*keys, "feature").agg(F.sum("c").alias("n"))
+    grid = totals.select(*keys, "feature", "n", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("bin"))
+    base_grid = edges.select(
+        "feature", "n_baseline", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("bin")
+    ).join(base_counts, ["feature", "n_baseline", "bin"], "left").select(
+        "feature", "bin", "n_baseline",
+        (F.coalesce("cb", F.lit(0)) / F.col("n_baseline")).alias("share_base"),
+    )
+    shares = (
+        grid.join(counts, [*keys, "feature", "bin"], "left")
+        .join(F.broadcast(base_grid), ["feature", "bin"])
+        .select(
+            *keys, "feature", "bin", "n", "n_baseline", "share_base",
+            (F.coalesce("c", F.lit(0)) / F.col("n")).alias("share"),
+        )
+    )
+    cum = Window.partitionBy(*keys, "feature").orderBy("bin").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    a = F.greatest(F.col("share"), F.lit(floor))
+    b = F.greatest(F.col("share_base"), F.lit(floor))
+    scored = shares.select(
+        *keys, "feature", "n", "n_baseline",
+        ((a - b) * F.log(a / b)).alias("_psi"),
+        F.abs(F.sum("share").over(cum) - F.sum("share_base").over(cum)).alias("_gap"),
+    )
+    return scored.groupBy(*keys, "feature").agg(
+        F.first("n").cast("bigint").alias("n"),
+        F.first("n_baseline").cast("bigint").alias("n_baseline"),
+        F.sum("_psi").alias("psi"),
+        F.max("_gap").alias("ks"),
+    )

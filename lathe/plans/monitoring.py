@@ -91,6 +91,36 @@ def prediction_drift_vs_validation(spark: SparkSession, tables: str) -> DataFram
     return log_ops.drift_vs_baseline(log_ops.parse_log(load(spark, tables, "payload")), baseline)
 
 
+SERVED_FEATURES = ("monthly_spend", "tenure_months", "n_orders")
+
+
+def feature_drift_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Drift of each served numeric feature per model and day against the train split.
+
+    Requests carry the features a model was asked to score; comparing them
+    with what the model was trained on shows input drift before any label
+    arrives.  Bin edges are the train split's exact deciles of each feature.
+    """
+    from lathe.operators.splits import assign_splits
+
+    accounts = load(spark, tables, "accounts").dropDuplicates(["account_id"])
+    train = accounts.join(assign_splits(accounts, "account_id"), "account_id").where(
+        F.col("split") == "train"
+    )
+    baseline = train.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+                    for f in SERVED_FEATURES
+                ]
+            )
+        ).alias("_f")
+    ).select("_f.feature", "_f.value").where(F.col("value").isNotNull() & ~F.isnan("value"))
+    served = log_ops.request_features(load(spark, tables, "payload"), SERVED_FEATURES)
+    return log_ops.binned_drift(served, baseline, ["model_id", "day"])
+
+
 def usage_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Use and failures per served entity and day."""
     return log_ops.usage(load(spark, tables, "payload"))

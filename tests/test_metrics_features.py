@@ -172,3 +172,29 @@ def test_exact_percentiles_keep_null_group(spark):
     )
     got = {r["g"]: (r["n"], r["m"]) for r in exact_percentiles(df, "v", [0.5], ["m"], ["g"]).collect()}
     assert got == {None: (2, 2.0), "a": (1, 5.0), "b": (0, None)}
+
+
+def test_binned_drift_matches_numpy(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from lathe.operators.inference_log import binned_drift
+
+    rng = np.random.default_rng(5)
+    base = rng.normal(0, 1, 400).round(2)
+    cur = rng.normal(0.5, 1.2, 150).round(2)
+    day = dt.date(2026, 2, 1)
+    b = spark.createDataFrame([("x", float(v)) for v in base], "feature string, value double")
+    c = spark.createDataFrame([("m", day, "x", float(v)) for v in cur],
+                              "model_id string, day date, feature string, value double")
+    got = binned_drift(c, b, ["model_id", "day"]).first()
+    edges = np.quantile(base, [i / 10 for i in range(1, 10)])
+    bins_b = np.array([(v >= edges).sum() for v in base])
+    bins_c = np.array([(v >= edges).sum() for v in cur])
+    sb = np.bincount(bins_b, minlength=10) / len(base)
+    sc = np.bincount(bins_c, minlength=10) / len(cur)
+    fa, fb = np.maximum(sc, 1e-6), np.maximum(sb, 1e-6)
+    assert got["psi"] == pytest.approx(float(((fa - fb) * np.log(fa / fb)).sum()))
+    assert got["ks"] == pytest.approx(float(np.abs(np.cumsum(sc) - np.cumsum(sb)).max()))
+    assert (got["n"], got["n_baseline"]) == (150, 400)
