@@ -191,7 +191,10 @@ class Family:
     )
     # Trials fitted at once.  Boosted trees are long chains of small jobs and
     # small models, so more of them can overlap than deep forests can.
-    parallelism: int = 2
+    parallelism: int = 4
+    # Whether fitted models can be large enough (deep forests) that the
+    # driver heap limits how many are held at once.
+    large_models: bool = True
 
 
 # Deep trees grow level by level, one distributed pass per group of nodes.
@@ -256,9 +259,11 @@ LINEAR_GRID = tuple(
 
 RANDOM_FOREST = Family("random_forest", "regression", forest_regressor, FOREST_GRID)
 GRADIENT_BOOSTED = Family(
-    "gradient_boosted_trees", "regression", gbt_regressor, GBT_GRID, parallelism=6
+    "gradient_boosted_trees", "regression", gbt_regressor, GBT_GRID, parallelism=6, large_models=False
+)
+LINEAR = Family(
+    "linear_regression", "regression", linear_regressor, LINEAR_GRID, parallelism=6, large_models=False
 )
-LINEAR = Family("linear_regression", "regression", linear_regressor, LINEAR_GRID, parallelism=6)
 FOREST_CLASSIFIER = Family("random_forest_classifier", "classification", forest_classifier, FOREST_GRID)
 
 
@@ -322,10 +327,23 @@ def run_trials(
         return result
 
     workers = parallelism if parallelism is not None else family.parallelism
+    if parallelism is None and family.large_models:
+        workers = min(workers, _trials_for_driver_heap(train.sparkSession))
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         return list(pool.map(one, enumerate(points)))
 
 
+def _trials_for_driver_heap(spark) -> int:
+    """One deep-forest trial per 4 GB of configured driver heap, at least one."""
+    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 / 2**20, "m": 1 / 1024, "g": 1, "t": 1024}
+    try:
+        gb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2**30
+    except ValueError:
+        gb = 1.0
+    return max(1, int(gb // 4))
+
+
 def best_trial(results: Sequence[TrialResult], metric: str = "rmse") -> TrialResult:
     """Best by the metric's direction; missing and NaN last; ties by trial number."""
     m = get_metric(metric)
