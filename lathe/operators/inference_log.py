@@ -25,6 +25,7 @@ from lathe.functions.columns import (
 )
 from lathe.operators.joins import small_side
 from lathe.operators.quantiles import exact_percentiles
+from lathe.workspace import cut_lineage
 
 
 def once_per_request(log: DataFrame, key: str = "request_id") -> DataFrame:
@@ -141,6 +142,9 @@ def drift_vs_previous_day(parsed: DataFrame, floor: float = 1e-6) -> DataFrame:
     edges = exact_percentiles(preds, "prediction", probs, names, ["model_id"]).select(
         "model_id", F.array(*names).alias("_edges")
     )
+    # One row of nine edges per model: checked for size, then broadcast, so a
+    # model with a large share of the traffic never skews a join.
+    edges = small_side(cut_lineage(edges))
     binned = preds.join(edges, "model_id").select(
         "model_id",
         "day",
