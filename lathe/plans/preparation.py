@@ -307,14 +307,17 @@ def approx_train_median(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def input_example(spark: SparkSession, tables: str) -> DataFrame:
-    """The five train accounts with the smallest ids, raw features, label dropped."""
+    """The five train accounts with the smallest ids, raw features, label dropped.
+
+    The rows and their schema are saved the way they are kept beside every
+    trained model, and the saved rows are returned.
+    """
+    from lathe.operators.training import save_signature
+
     _, rows = _splits(spark, tables)
-    return (
-        rows.where(F.col("split") == "train")
-        .select(KEY, *RAW_FEATURES)
-        .orderBy(KEY)
-        .limit(5)
-    )
+    ws = Workspace.create(spark, "input_example")
+    save_signature(rows.where(F.col("split") == "train").select(KEY, *RAW_FEATURES), ws.path("model"))
+    return spark.read.parquet(ws.path("model", "input_example"))
 
 
 def sample_baseline_requests(spark: SparkSession, tables: str, seed: int = 7) -> DataFrame:
