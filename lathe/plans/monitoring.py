@@ -61,8 +61,20 @@ def version_daily_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def monitor_inference_log(spark: SparkSession, tables: str) -> DataFrame:
-    """Create the parsed view and write the daily per-model profile to an output schema."""
+    """Create the parsed view and write the daily per-model profile to an output schema.
+
+    Up to 10 sampled validation accounts, label dropped, are logged as one
+    baseline request in the output schema's ``baseline_requests`` table, so a
+    new endpoint's first traffic is known; the monitored log is left as given.
+    """
+    from lathe.operators.serving import log_rows, pack_requests
+    from lathe.plans.preparation import KEY, RAW_FEATURES, sample_baseline_requests
+
     ws = Workspace.create(spark, "monitor")
+    seed = pack_requests(sample_baseline_requests(spark, tables), KEY, [KEY, *RAW_FEATURES])
+    log_rows(seed, "baseline").write.mode("overwrite").format("parquet").saveAsTable(
+        ws.table("baseline_requests")
+    )
     parsed = parse_inference_log(spark, tables)
     profile = log_ops.daily_profile(parsed)
     table = ws.table("payload_profile_daily")
