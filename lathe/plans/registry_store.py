@@ -109,6 +109,16 @@ class RegistryStore:
     def log_runs(self, rows: list[tuple]) -> None:
         self.append_rows("runs", rows)
 
+    def log_metric(self, run_id: str, key: str, value: float | None) -> None:
+        """Append a metric event to a run's history (e.g. a later test score)."""
+        table = self.ws.table("run_metrics")
+        rows = self.spark.createDataFrame(
+            [(run_id, key, None if value is None else float(value), now())],
+            "run_id string, key string, value double, logged_at timestamp",
+        )
+        mode = "append" if self.spark.catalog.tableExists(table) else "overwrite"
+        rows.write.mode(mode).format("parquet").saveAsTable(table)
+
     # ---------------------------------------------------------------- registry
 
     def next_version(self, model_name: str) -> int:

@@ -18,7 +18,7 @@ from lathe.functions.metrics import macro_f1, regression_metrics
 from lathe.operators import splits as spl
 from lathe.operators import training as tr
 from lathe.plans.preparation import KEY, LABELS, RAW_FEATURES, unique_rows
-from lathe.plans.registry_store import RegistryStore, now
+from lathe.plans.registry_store import RegistryStore
 from lathe.sources.ingest import load
 from lathe.workspace import Workspace, cut_lineage
 
@@ -192,21 +192,10 @@ def evaluate_holdout(spark: SparkSession, tables: str) -> DataFrame:
     metrics.write.mode("overwrite").parquet(stored)
     result = spark.read.parquet(stored)
     rmse = result.where(F.col("metric") == "rmse").first()["value"]
-    _log_metric(store, best.run_id, "test_rmse", rmse)
+    store.log_metric(best.run_id, "test_rmse", rmse)
     return result
 
 
-def _log_metric(store: RegistryStore, run_id: str, key: str, value: float) -> None:
-    """Append a metric to a run's history (tracking stores log metrics as events)."""
-    spark = store.spark
-    table = store.ws.table("run_metrics")
-    rows = spark.createDataFrame(
-        [(run_id, key, float(value), now())], "run_id string, key string, value double, logged_at timestamp"
-    )
-    mode = "append" if spark.catalog.tableExists(table) else "overwrite"
-    rows.write.mode(mode).format("parquet").saveAsTable(table)
-
-
 def compare_on_same_holdout(spark: SparkSession, tables: str) -> DataFrame:
     """Champion and challenger scored on the same test rows; promotion on those scores."""
     ws = Workspace.create(spark, "compare")
