@@ -231,7 +231,10 @@ def gbt_regressor(params: dict) -> Estimator:
         maxIter=int(params["n_iterations"]),
         maxDepth=int(params["max_depth"]),
         seed=SEED,
-        **TREE_SETTINGS,
+        # Shallow trees gain nothing from cached node ids (they cost about a
+        # third more time); the periodic checkpoint still bounds the lineage
+        # of the running predictions over hundreds of iterations.
+        checkpointInterval=10,
         labelCol="label",
         featuresCol="features",
     )
