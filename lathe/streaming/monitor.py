@@ -88,3 +88,24 @@ def current_profile(spark: SparkSession, sink: str) -> DataFrame:
         "model_id",
         *[F.col(f"_r.{c}").alias(c) for c in cols[1:]],
     )
+
+
+def publish_profile(spark: SparkSession, sink: str, view: str) -> DataFrame:
+    """A catalog view over the stream's output holding the current profile.
+
+    Readers of the view always see the latest written row of each (day,
+    model) group, whatever micro-batch wrote it.
+    """
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT window_start, r.window_end, model_id, r.n_requests, r.mean, r.stddev, r.min, r.max
+        FROM (
+          SELECT window_start, model_id,
+                 max_by(struct(window_end, n_requests, mean, stddev, min, max), batch_id) AS r
+          FROM parquet.`{sink}`
+          GROUP BY window_start, model_id
+        )
+        """
+    )
+    return spark.table(view)
