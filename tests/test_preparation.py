@@ -116,3 +116,16 @@ def test_ingest_overwrites(spark, tables):
     ingest_to_table(spark, "parquet", path, ws.table("ingested"))
     again = ingest_to_table(spark, "parquet", path, ws.table("ingested"))
     assert again.count() == spark.read.parquet(path).count()
+
+
+def test_ingest_from_catalog_table(spark, tables):
+    from lathe.sources.ingest import ingest_to_table
+    from lathe.workspace import Workspace
+
+    ws = Workspace.create(spark, "ingest_table")
+    source = ws.table("source_accounts")
+    spark.read.parquet(f"{tables}/accounts.parquet").write.format("parquet").saveAsTable(source)
+    out = ingest_to_table(spark, "table", source, ws.table("ingested"))
+    src = spark.table(source)
+    assert out.schema == src.schema
+    assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
