@@ -86,8 +86,12 @@ def _ranked_assignment(
     sort_cols: Sequence[str],
     sizes: dict[str, int],
     counts: list[tuple] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Assign splits to ``keyed`` (key, sort columns, ``_bucket``) by exact rank."""
+    """Assign splits to ``keyed`` (key, sort columns, ``_bucket``) by exact rank.
+
+    Columns in ``keep`` are carried through to the result.
+    """
     spark = keyed.sparkSession
     counts = counts if counts is not None else _bucket_counts(keyed)
     names = list(sizes)
@@ -113,7 +117,7 @@ def _ranked_assignment(
     info = spark.createDataFrame(rows, f"_bucket {bucket_type}, _offset bigint, _whole string")
     # The bucket table has one row per bucket; its size is fixed by the bucket count.
     tagged = keyed.join(F.broadcast(info), "_bucket")
-    whole = tagged.where(F.col("_whole").isNotNull()).select(key, F.col("_whole").alias("split"))
+    whole = tagged.where(F.col("_whole").isNotNull()).select(key, *keep, F.col("_whole").alias("split"))
     rank = F.col("_offset") + F.row_number().over(
         Window.partitionBy("_bucket").orderBy(*sort_cols, key)
     ) - 1
@@ -123,7 +127,7 @@ def _ranked_assignment(
     straddling = (
         tagged.where(F.col("_whole").isNull())
         .withColumn("_rank", rank)
-        .select(key, split_expr.alias("split"))
+        .select(key, *keep, split_expr.alias("split"))
     )
     return whole.unionByName(straddling)
 
@@ -175,8 +179,7 @@ def assign_ordered_splits(
     splits = [-math.inf, *edges, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_o", outputCol="_bucket", handleInvalid="keep")
     keyed = bucketed.transform(withnum)
-    assigned = _ranked_assignment(keyed, key, [order_col], sizes)
-    return assigned.join(distinct, key).select(key, order_col, "split")
+    return _ranked_assignment(keyed, key, [order_col], sizes, keep=[order_col])
 
 
 def assign_hash_splits(

@@ -95,3 +95,14 @@ def test_multiclass_beats_majority(spark, tables):
     majority = pred.groupBy("label").count().orderBy(F.desc("count")).first()["label"]
     base = macro_f1(pred.withColumn("m", F.lit(majority)), "label", "m").first()["macro_f1"]
     assert f1 > base
+
+
+def test_task_override(spark, tables):
+    from lathe.plans.lifecycle import Lifecycle
+    from lathe.workspace import Workspace
+
+    life = Lifecycle(spark, Workspace.create(spark, "task_override"), label="n_orders")
+    life.ingest("parquet", f"{tables}/accounts.parquet")
+    life.split()
+    with pytest.raises(ValueError, match="classification"):
+        life.search(n_trials=1)
