@@ -98,6 +98,9 @@ def prediction_profile(
     group without any prediction.
     """
     g = list(group_cols)
+    # Moments and quantiles read the same rows; materialise the narrow
+    # (group, prediction) rows once instead of re-reading the log per pass.
+    parsed = cut_lineage(parsed.select(*g, "prediction"))
     moments = parsed.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(F.col("prediction").isNull()).alias("n_null"),
@@ -109,7 +112,9 @@ def prediction_profile(
     names = [n for n, _ in quantiles]
     if not names:
         return moments
-    qs = exact_percentiles(parsed, "prediction", [p for _, p in quantiles], names, g).drop("n")
+    qs = exact_percentiles(
+        parsed, "prediction", [p for _, p in quantiles], names, g, materialize=False
+    ).drop("n")
     return moments.join(qs, g, "left").select(
         *g, "n_requests", "n_null", "mean", "stddev", "min", *names, "max"
     )
@@ -134,12 +139,16 @@ def drift_vs_previous_day(parsed: DataFrame, floor: float = 1e-6) -> DataFrame:
     in bin ``i`` when it is at or above ``i`` edges.  Shares are floored at
     ``floor`` for the index, unfloored for KS.
     """
-    preds = parsed.where(F.col("prediction").isNotNull()).select(
-        "model_id", utc_day("timestamp").alias("day"), "prediction"
+    preds = cut_lineage(
+        parsed.where(F.col("prediction").isNotNull()).select(
+            "model_id", utc_day("timestamp").alias("day"), "prediction"
+        )
     )
     probs = [i / 10 for i in range(1, 10)]
     names = [f"d{i}" for i in range(1, 10)]
-    edges = exact_percentiles(preds, "prediction", probs, names, ["model_id"]).select(
+    edges = exact_percentiles(
+        preds, "prediction", probs, names, ["model_id"], materialize=False
+    ).select(
         "model_id", F.array(*names).alias("_edges")
     )
     # One row of nine edges per model: checked for size, then broadcast, so a
@@ -222,15 +231,15 @@ def lateness_by_day(log: DataFrame) -> DataFrame:
 
 def latency_profile(log: DataFrame) -> DataFrame:
     """Exact p50, p95, p99 and max of serving time per entity and request day."""
-    narrow = once_per_request(
-        log.select("request_id", "served_entity_id", "request_date", "execution_ms")
+    narrow = cut_lineage(
+        once_per_request(log.select("request_id", "served_entity_id", "request_date", "execution_ms"))
     )
     keys = ["served_entity_id", "request_date"]
     counts = narrow.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_requests"), F.max("execution_ms").alias("max")
     )
     pct = exact_percentiles(
-        narrow, "execution_ms", [0.5, 0.95, 0.99], ["p50", "p95", "p99"], keys
+        narrow, "execution_ms", [0.5, 0.95, 0.99], ["p50", "p95", "p99"], keys, materialize=False
     ).drop("n")
     return counts.join(pct, keys, "left").select(*keys, "n_requests", "p50", "p95", "p99", "max")
 

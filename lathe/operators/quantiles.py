@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.columns import nan_to_null
+from lathe.workspace import cut_lineage
 
 
 def exact_percentiles(
@@ -33,11 +34,14 @@ def exact_percentiles(
     names: Sequence[str],
     group_cols: Sequence[str] = (),
     accuracy: int = 10000,
+    materialize: bool = True,
 ) -> DataFrame:
     """One row per group with ``n`` (non-missing values) and one column per name.
 
     NULL and NaN values are ignored; a group whose values are all missing
-    gets ``n = 0`` and NULL percentiles.
+    gets ``n = 0`` and NULL percentiles.  The (group, value) rows are read by
+    three passes, so unless the caller already materialised its input they
+    are written once to the shared checkpoint folder first.
     """
     if len(probs) != len(names):
         raise ValueError("probs and names must have the same length")
@@ -49,6 +53,8 @@ def exact_percentiles(
 
     keys = [F.col(g) for g in group_cols] or [F.lit(1).alias("_g")]
     vals = df.select(*keys, nan_to_null(F.col(value).cast("double")).alias("_v"))
+    if materialize:
+        vals = cut_lineage(vals)
     stats = vals.groupBy(*groups).agg(
         F.count("_v").alias("_n"),
         F.min("_v").alias("_min"),

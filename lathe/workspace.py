@@ -75,8 +75,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame reliably under the shared checkpoint folder.
 
     Used where a plan is read several times and recomputing it would be costly
-    or must not change (e.g. fitted data reused across trials).  The data is
-    written to shared storage, so a lost executor does not lose it.
+    or must not change (e.g. fitted data reused across trials).  The rows are
+    written once as Parquet to shared storage and read back, so a lost
+    executor loses nothing and later passes read compact columnar files.
+    (An eager ``Dataset.checkpoint`` would compute the plan twice: once to
+    count it and once to write it.)
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/lathe/materialised/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
