@@ -118,6 +118,7 @@ def test_state_ignores_val_and_test(spark):
 
 
 def test_featurizer_save_load(spark, tmp_path):
+    # Made-up accounts; the plan name holds a dot and a space on purpose.
     df = spark.createDataFrame(
         [(1.0, "a.b c", 3), (None, "x", None), (4.0, None, 7)],
         "monthly_spend double, plan_type string, tenure_months int",
@@ -141,6 +142,7 @@ PROMOTION = [
 
 @pytest.mark.parametrize("metric,champ,chall,want", PROMOTION)
 def test_promotion_cases(spark, metric, champ, chall, want):
+    # Made-up registry rows: one challenger, and a champion when given.
     versions = [("m", 2, "r2", None, metric, chall, "READY")]
     aliases = []
     if champ is not None:
@@ -158,6 +160,7 @@ def test_promotion_cases(spark, metric, champ, chall, want):
 
 
 def test_threshold_gate_equality_and_zero(spark):
+    # Made-up registered versions at and around the bounds.
     vs = spark.createDataFrame(
         [("m", 1, "rmse", 10.0), ("m", 2, "rmse", 10.5), ("n", 1, "accuracy", 0.0), ("n", 2, "accuracy", None)],
         "model_name string, version int, test_metric string, test_score double",
