@@ -79,9 +79,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     written once as Parquet to shared storage and read back, so a lost
     executor loses nothing and later passes read compact columnar files.
     (An eager ``Dataset.checkpoint`` would compute the plan twice: once to
-    count it and once to write it.)
+    count it and once to write it.)  The files go when the application ends,
+    or earlier with :func:`release`.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/lathe/materialised/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    file_system, target = _located(spark, path)
+    file_system.deleteOnExit(target)
+    frame = spark.read.schema(df.schema).parquet(path)
+    frame._materialised_at = path
+    return frame
+
+
+def release(df: DataFrame) -> None:
+    """Delete the files of a frame that :func:`cut_lineage` returned and nobody reads any more."""
+    file_system, target = _located(df.sparkSession, df._materialised_at)
+    file_system.delete(target, True)
+
+
+def _located(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
