@@ -164,6 +164,9 @@ def keep_passing(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
 
     The verdict is an expression on each row, so repeated and NULL ids are safe.
     """
-    columns = [F.col(f"doc.`{c}`") for c in docs.columns]
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text"))
-    return measure(whole).withColumn("failures", failure_bits()).where(passes(policy)).select(*columns)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text"))
+    judged = measure(whole).withColumn("failures", failure_bits())
+    # Not a plain filter: Spark would move that below the measurements, and compute
+    # their arrays anew for every element that it looks at.
+    kept = judged.select(F.explode_outer(F.when(passes(policy), F.array("doc"))).alias("kept"))
+    return kept.where(F.col("kept").isNotNull()).select("kept.*")
