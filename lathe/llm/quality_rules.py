@@ -107,9 +107,10 @@ def measure(docs: DataFrame) -> DataFrame:
         lambda total, i: total
         + F.least(F.lit(WINDOW), F.coalesce(F.get(starts, i + 1) - F.get(starts, i), F.lit(WINDOW))),
     )
-    return repeated.withColumn(
-        "n_repeat_words", F.when(pairs.isNull(), 0).otherwise(covered).cast("long")
-    ).select(*kept, *names)
+    found = repeated.withColumn("n_repeat_words", F.when(pairs.isNull(), 0).otherwise(covered).cast("long"))
+    # One struct, taken apart by a generator: a filter on a measurement then stays above
+    # it.  Below, Spark would compute the arrays anew for every element that it looks at.
+    return found.select(*kept, F.inline(F.array(F.struct(*names))))
 
 
 def failure_bits() -> Column:
@@ -165,8 +166,4 @@ def keep_passing(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     The verdict is an expression on each row, so repeated and NULL ids are safe.
     """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text"))
-    judged = measure(whole).withColumn("failures", failure_bits())
-    # Not a plain filter: Spark would move that below the measurements, and compute
-    # their arrays anew for every element that it looks at.
-    kept = judged.select(F.explode_outer(F.when(passes(policy), F.array("doc"))).alias("kept"))
-    return kept.where(F.col("kept").isNotNull()).select("kept.*")
+    return measure(whole).withColumn("failures", failure_bits()).where(passes(policy)).select("doc.*")
