@@ -5,9 +5,9 @@ left out of each, at the same place.  So every line is put under the hashes of
 all its variants with one word left out, equal variants meet, and each line is
 checked against the earliest line that it met.
 
-Few lines have a neighbour at all, and those that have one share an unbroken
-half of their words with it.  A first pass finds the halves that different
-lines share, and only lines with such a half are expanded into variants.
+Few lines have a neighbour at all, and those that have one agree with it outside
+one quarter of their words.  A first pass finds the lines for which that is so
+of some other line, and only those are expanded into variants.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from lathe.llm.bitmap import broadcast_keys, contains
 from lathe.workspace import cut_lineage
 
 MIN_WORDS = 5
+PARTS = 4
 #: ``position`` of rows that stand for a line itself rather than for a variant.
 OCCURRENCE, WHOLE = -2, -1
 _PLACE = ["doc_id", "row_id", "line"]
@@ -47,19 +48,20 @@ def _lines(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple]:
         yield data, starts, ends, table, text.Runs(text.hash_spans(codes, starts))
 
 
-def _halves(runs: text.Runs, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Four keys per line; lines one edit apart share at least one.
+def _outlines(runs: text.Runs, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Eight keys per line; lines one edit apart share at least one.
 
-    The shorter of two such lines has n words, the other n or n + 1.  An edit
-    spares either the first half of n words or the rest, so each line takes both
-    parts for its own length and for one word less.
+    The shorter of two such lines has n words, the other n or n + 1.  Cut n words
+    into ``PARTS`` parts: the edit spares all but one.  So each line is hashed
+    without each part, for its own length and for one word less.
     """
     keys = []
     for less in (0, 1):
         n = last - first - less
-        tag = n.astype(np.uint64) * np.uint64(2)
-        keys.append(text.mix(runs.of(first, first + n // 2) + tag))
-        keys.append(text.mix(runs.of(last - (n - n // 2), last) + tag + np.uint64(1)))
+        for part in range(PARTS):
+            head, tail = n * part // PARTS, n - n * (part + 1) // PARTS
+            rest = runs.of(first, first + head) * np.uint64(3) + runs.of(last - tail, last)
+            keys.append(text.mix(rest + n.astype(np.uint64) * np.uint64(PARTS) + np.uint64(part)))
     return np.stack(keys)
 
 
@@ -71,22 +73,22 @@ def _row_id() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def _shared_halves(docs: DataFrame, min_words: int) -> DataFrame:
-    """Keys of halves that two or more different lines have."""
+def _shared_outlines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Keys that two or more different lines have."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, _, table, runs in _lines(batch, min_words):
                 hashes, at = np.unique(runs.of(table[3], table[4]), return_index=True)
-                keys = _halves(runs, table[3, at], table[4, at])
+                keys = _outlines(runs, table[3, at], table[4, at])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(hashes, 4).view(np.int64))],
+                    [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(hashes, len(keys)).view(np.int64))],
                     ["key", "hash"],
                 )
 
-    halves = _with_row_id(docs).mapInArrow(emit, "key long, hash long")
+    outlines = _with_row_id(docs).mapInArrow(emit, "key long, hash long")
     return (
-        halves.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high")
+        outlines.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high")
     )
 
 
@@ -96,7 +98,7 @@ def _expand(docs: DataFrame, min_words: int) -> DataFrame:
     A line that comes several times in a slice is expanded once, at its
     earliest place.
     """
-    shared = broadcast_keys(_shared_halves(docs, min_words), F.col("key"))
+    shared = broadcast_keys(_shared_outlines(docs, min_words), F.col("key"))
 
     def rows(table, hashes, keys, position, words) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -118,7 +120,7 @@ def _expand(docs: DataFrame, min_words: int) -> DataFrame:
                 hashes = runs.of(table[3], table[4])
                 yield rows(table, hashes, hashes, np.full(len(hashes), OCCURRENCE), None)
                 _, at = np.unique(hashes, return_index=True)
-                at = at[contains(shared.value, _halves(runs, table[3, at], table[4, at])).any(axis=0)]
+                at = at[contains(shared.value, _outlines(runs, table[3, at], table[4, at])).any(axis=0)]
                 table, hashes = table[:, at], hashes[at]
                 raw = data.tobytes()
                 words = [
