@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lathe.llm import text
 from lathe.llm.bitmap import broadcast_keys, contains
-from lathe.workspace import cut_lineage
+from lathe.workspace import cut_lineage, release
 
 MIN_WORDS = 5
 PARTS = 4
@@ -174,7 +174,11 @@ def _near_lines(expanded: DataFrame) -> DataFrame:
         return whole.select(F.col("hash").alias(name), F.split(F.lower("words"), r"[\x20\x09-\x0D]+").alias(f"{name}_words"))
 
     checked = pairs.join(words("hash"), "hash").join(words("earlier"), "earlier")
-    return checked.where(_one_edit(F.col("hash_words"), F.col("earlier_words"))).select("hash").distinct()
+    near = cut_lineage(
+        checked.where(_one_edit(F.col("hash_words"), F.col("earlier_words"))).select("hash").distinct()
+    )
+    release(variants)
+    return near
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -196,12 +200,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         .join(near, "hash", "left")
         .where(F.col("near") | (F.col("kept") != F.col("last")))
     )
-    gone = (
+    gone = cut_lineage(
         lines.join(decisions, "hash")
         .where(F.col("near").isNotNull() | (F.col("place") != F.col("kept")))
         .groupBy(F.col("place.row_id").alias("_row_id"))
         .agg(F.collect_set("place.line").alias("_gone"))
     )
+    release(expanded)
     left = F.array_join(
         F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(F.col("_gone"), i)), "\n"
     )
