@@ -24,7 +24,7 @@ from lathe.functions.columns import (
     utc_hour_start,
 )
 from lathe.operators.joins import small_side
-from lathe.operators.quantiles import exact_percentiles
+from lathe.operators.quantiles import exact_percentiles, join_null_safe
 from lathe.workspace import cut_lineage
 
 
@@ -115,7 +115,7 @@ def prediction_profile(
     qs = exact_percentiles(
         parsed, "prediction", [p for _, p in quantiles], names, g, materialize=False
     ).drop("n")
-    return moments.join(qs, g, "left").select(
+    return join_null_safe(moments, qs, g, "left").select(
         *g, "n_requests", "n_null", "mean", "stddev", "min", *names, "max"
     )
 
@@ -241,7 +241,7 @@ def latency_profile(log: DataFrame) -> DataFrame:
     pct = exact_percentiles(
         narrow, "execution_ms", [0.5, 0.95, 0.99], ["p50", "p95", "p99"], keys, materialize=False
     ).drop("n")
-    return counts.join(pct, keys, "left").select(*keys, "n_requests", "p50", "p95", "p99", "max")
+    return join_null_safe(counts, pct, keys, "left").select(*keys, "n_requests", "p50", "p95", "p99", "max")
 
 
 def hourly_errors(log: DataFrame, entities: DataFrame) -> DataFrame:

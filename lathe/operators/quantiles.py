@@ -100,14 +100,14 @@ def exact_percentiles(
     )
 
     present = vals.where(F.col("_v").isNotNull())
-    joined = _join_null_safe(present, targets, groups)
+    joined = join_null_safe(present, targets, groups)
     key = [*groups, "_tid"]
     below = joined.groupBy(*key).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
     window = Window.partitionBy(*key).orderBy("_v")
     ranked = (
         joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
         .withColumn("_rn", F.row_number().over(window))
-        .transform(lambda d: _join_null_safe(d, below, key))
+        .transform(lambda d: join_null_safe(d, below, key))
         .withColumn("_rank", F.col("_below") + F.col("_rn") - 1)
         .where((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1")))
     )
@@ -125,11 +125,11 @@ def exact_percentiles(
         *[F.max(F.when(F.col("_tid") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     )
     counts = stats.select(*groups, F.col("_n").alias("n"))
-    result = _join_null_safe(counts, wide, groups, "left")
+    result = join_null_safe(counts, wide, groups, "left")
     return result if group_cols else result.drop("_g")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
     renamed = right.select(
         *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]

@@ -23,7 +23,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
@@ -55,7 +55,7 @@ def task_profile(df: DataFrame, labels: Sequence[str]) -> DataFrame:
             F.count_if(col.isNull()).alias(f"{c}__nulls"),
         ]
         if types[c] in ("double", "float") or types[c].startswith("decimal"):
-            aggs.append(F.bool_or(col.cast("double") != F.floor(col.cast("double"))).alias(f"{c}__frac"))
+            aggs.append(F.bool_or(_fractional(col.cast("double"))).alias(f"{c}__frac"))
         else:
             aggs.append(F.lit(False).alias(f"{c}__frac"))
     row = df.agg(*aggs).first()
@@ -72,6 +72,12 @@ def task_profile(df: DataFrame, labels: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(out, "label string, kind string, task_type string, n_distinct bigint")
 
 
+def _fractional(value: Column) -> Column:
+    """Whether a double has a fractional part; NaN and infinities have none."""
+    finite = ~F.isnan(value) & (F.abs(value) < float("inf"))
+    return finite & (F.abs(F.when(finite, value).otherwise(0.0)) % 1 != 0)
+
+
 def infer_task(df: DataFrame, label: str) -> str:
     return task_profile(df, [label]).first()["task_type"]
 
@@ -114,14 +120,13 @@ def prepare_accounts(
     splits: dict[str, DataFrame],
     label: str,
     key: str = "account_id",
-    fill_cols: Sequence[str] = ("tenure_months",),
-    passthrough: Sequence[str] = ("n_orders",),
+    fill_cols: Sequence[str] = ("tenure_months", "n_orders"),
 ) -> PreparedData:
     """Fit the account features on train and vectorise every split once."""
     train = splits["train"]
     featurizer = AccountFeaturizer(fillCols=list(fill_cols)).fit(train)
     assembler = VectorAssembler(
-        inputCols=featurizer.output_columns + list(passthrough), outputCol="features"
+        inputCols=featurizer.output_columns, outputCol="features"
     )
     parts = train.sparkSession.sparkContext.defaultParallelism
     stages = [featurizer, assembler]
@@ -129,7 +134,7 @@ def prepare_accounts(
         name: _vectorise(df, key, label, stages, parts, fit_rows=name == "train")
         for name, df in splits.items()
     }
-    inputs = ["monthly_spend", "plan_type", *fill_cols, *passthrough]
+    inputs = ["monthly_spend", "plan_type", *fill_cols]
     return PreparedData(key, label, featurizer, assembler, vectors, inputs)
 
 
@@ -243,7 +248,6 @@ def gbt_regressor(params: dict) -> Estimator:
 def linear_regressor(params: dict) -> Estimator:
     return LinearRegression(
         regParam=float(params["reg_param"]),
-        elasticNetParam=float(params["elastic_net"]),
         labelCol="label",
         featuresCol="features",
     )
@@ -257,7 +261,7 @@ GBT_GRID = tuple(
     {"n_iterations": n, "max_depth": d} for n in range(50, 201, 25) for d in (3, 5)
 )
 LINEAR_GRID = tuple(
-    {"reg_param": r, "elastic_net": e} for r in (0.0, 0.01, 0.1, 1.0) for e in (0.0, 0.5, 1.0)
+    {"reg_param": r} for r in (0.0, 0.01, 0.1, 1.0)
 )
 
 RANDOM_FOREST = Family("random_forest", "regression", forest_regressor, FOREST_GRID)
@@ -271,9 +275,9 @@ FOREST_CLASSIFIER = Family("random_forest_classifier", "classification", forest_
 
 
 def draw(grid: Sequence[dict], n_trials: int, seed: int) -> list[dict]:
-    """``n_trials`` distinct grid points in a seeded order (all, if the grid is smaller)."""
+    """``n_trials`` grid points in a seeded order; points repeat only once all were drawn."""
     order = np.random.default_rng(seed).permutation(len(grid))
-    return [dict(grid[i]) for i in order[: min(n_trials, len(grid))]]
+    return [dict(grid[order[i % len(grid)]]) for i in range(n_trials)]
 
 
 # ---------------------------------------------------------------- trials
