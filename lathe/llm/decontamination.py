@@ -229,4 +229,4 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows that share a ``doc_id`` go together; those with a NULL one stay.
     """
     leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["_leaked"], "left_anti")
+    return docs.join(leaked.hint("merge"), docs["doc_id"] == leaked["_leaked"], "left_anti")

@@ -158,4 +158,5 @@ def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     """
     groups = near_duplicates(docs, **options)
     gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    # Neither side has a bounded size: the texts must not be broadcast.
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["_gone"], "left_anti")
