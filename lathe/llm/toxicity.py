@@ -12,6 +12,7 @@ their changes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from lathe.llm import text
 from lathe.workspace import cut_lineage
 
-SPACE = 1 << 20  # hash values for words, and again as many for both kinds of pairs
+SPACE = 1 << 19  # hash values for words, and again as many for both kinds of pairs
 MAX_TRAINING_ROWS = 20_000
 TRAINERS = 4
 ROUNDS = 10
@@ -130,12 +131,12 @@ def train(
             parts = np.split(features.flatten().to_numpy(), np.cumsum(features.value_lengths().to_numpy())[:-1])
             mine = start.value.astype(np.float64)
             learn(mine, list(zip(parts, share["toxic"].to_pylist())), penalties)
-            return pa.table({"change": [(mine - start.value).astype(np.float32).tobytes()]})
+            return pa.table({"change": [zlib.compress((mine - start.value).astype(np.float32).tobytes(), 1)]})
 
         changes = examples.groupBy("trainer").applyInArrow(one_pass, "change binary")
         total, shares = np.zeros_like(state), 0
         for (change,) in changes.collect():
-            total += np.frombuffer(change, np.float32).reshape(state.shape)
+            total += np.frombuffer(zlib.decompress(change), np.float32).reshape(state.shape)
             shares += 1
         state = state + total / max(shares, 1)
         start.destroy()
