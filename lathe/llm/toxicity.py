@@ -118,22 +118,26 @@ def train(
         docs.join(chosen, docs["doc_id"] == chosen["_id"])
         .select(F.col("_id").cast("long").alias("doc_id"), F.col("toxic").cast("int"), F.lower(F.col("text").cast("string")).alias("text"))
         .mapInArrow(describe, "doc_id long, toxic int, features array<int>")
-        .withColumn("trainer", F.pmod(F.xxhash64("doc_id"), F.lit(TRAINERS)))
+        .repartition(TRAINERS, "doc_id")
+        .sortWithinPartitions("doc_id")
     )
     context = docs.sparkSession.sparkContext
     state = np.zeros((2, 2 * SPACE + 1), np.float32)
     for _ in range(ROUNDS):
         start = context.broadcast(state)
 
-        def one_pass(share: pa.Table) -> pa.Table:
-            share = share.sort_by("doc_id")
-            features = share["features"].combine_chunks()
-            parts = np.split(features.flatten().to_numpy(), np.cumsum(features.value_lengths().to_numpy())[:-1])
+        def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            share = [batch for batch in batches if len(batch)]
+            if not share:
+                return
             mine = start.value.astype(np.float64)
-            learn(mine, list(zip(parts, share["toxic"].to_pylist())), penalties)
-            return pa.table({"change": [zlib.compress((mine - start.value).astype(np.float32).tobytes(), 1)]})
+            for batch in share:
+                parts = np.split(batch["features"].flatten().to_numpy(), np.cumsum(batch["features"].value_lengths().to_numpy())[:-1])
+                learn(mine, list(zip(parts, batch["toxic"].to_pylist())), penalties)
+            change = zlib.compress((mine - start.value).astype(np.float32).tobytes(), 1)
+            yield pa.RecordBatch.from_pydict({"change": pa.array([change], pa.binary())})
 
-        changes = examples.groupBy("trainer").applyInArrow(one_pass, "change binary")
+        changes = examples.mapInArrow(one_pass, "change binary")
         total, shares = np.zeros_like(state), 0
         for (change,) in changes.collect():
             total += np.frombuffer(zlib.decompress(change), np.float32).reshape(state.shape)
