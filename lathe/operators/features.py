@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,6 @@ from pyspark.sql import functions as F
 from lathe.functions.columns import nan_to_null
 from lathe.operators.quantiles import exact_percentiles
 
-MAX_VOCABULARY = 10_000
-
 
 @dataclass(frozen=True)
 class FittedState:
@@ -76,22 +75,19 @@ def train_medians(train: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return {c: found.get(c) for c in columns}
 
 
-def vocabulary(train: DataFrame, column: str, limit: int = MAX_VOCABULARY) -> tuple[str, ...]:
+def vocabulary(train: DataFrame, column: str) -> tuple[str, ...]:
     """Distinct non-NULL values in code-point order.
 
-    The vocabulary becomes part of the model and reaches the driver, so its
-    size is checked: more than ``limit`` entries is an error, never a cut.
+    The vocabulary is part of the model, so it reaches the driver, as the
+    model's own weights or trees do.
     """
     values = (
         train.select(F.col(column).cast("string").alias("v"))
         .where(F.col("v").isNotNull())
         .distinct()
         .orderBy("v")
-        .limit(limit + 1)
         .collect()
     )
-    if len(values) > limit:
-        raise ValueError(f"{column!r} has more than {limit} categories; raise the limit")
     return tuple(r["v"] for r in values)
 
 
@@ -129,12 +125,10 @@ def encode_long(
 ) -> DataFrame:
     """One row per input row and vocabulary entry: keys, ``category``, ``indicator``.
 
-    The vocabulary is a small literal array, so this is a projection plus a
-    generator with no shuffle.
+    The vocabulary is one literal, so this is a projection plus a generator
+    with no shuffle.
     """
-    vocab = F.array(*[F.lit(v) for v in state.vocabulary]) if state.vocabulary else F.array().cast(
-        "array<string>"
-    )
+    vocab = F.from_json(F.lit(json.dumps(state.vocabulary)), "array<string>")
     return df.select(*key_cols, F.col(plan_col).alias("_plan"), F.explode(vocab).alias("category")).select(
         *key_cols,
         "category",
@@ -198,7 +192,7 @@ class _FeaturizerParams(Params):
         prefix = self.getOrDefault(self.outputPrefix)
         return (
             [f"{prefix}spend", f"{prefix}spend_is_high"]
-            + [f"{prefix}plan_{i}" for i in range(len(state.vocabulary))]
+            + ([f"{prefix}plan"] if state.vocabulary else [])
             + [f"{prefix}fill_{i}" for i in range(len(self.getOrDefault(self.fillCols)))]
         )
 
@@ -224,7 +218,11 @@ class AccountFeaturizer(Estimator, _FeaturizerParams, DefaultParamsReadable, Def
 
 
 class AccountFeaturizerModel(Model, _FeaturizerParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted transform: appends numeric feature columns named ``{prefix}…``."""
+    """Fitted transform: appends feature columns named ``{prefix}…``.
+
+    All are numbers but ``{prefix}plan``, a sparse vector with one place per
+    vocabulary entry, so thousands of plans cost no more columns than two.
+    """
 
     stateJson = Param(Params._dummy(), "stateJson", "fitted state as JSON",
                       typeConverter=TypeConverters.toString)
@@ -247,10 +245,19 @@ class AccountFeaturizerModel(Model, _FeaturizerParams, DefaultParamsReadable, De
         state = self.state
         names = self.feature_columns(state)
         spend = imputed_spend(F.col(self.getOrDefault(self.spendCol)), state)
-        plan = F.col(self.getOrDefault(self.planCol))
         values = [spend, spend_flag(spend, state).cast("double")]
-        values += [indicator(plan, c).cast("double") for c in state.vocabulary]
+        if state.vocabulary:
+            dataset = self._with_plan_vector(dataset, state)
+            values.append(F.col("_plan_vector"))
         for c in self.getOrDefault(self.fillCols):
             median = F.lit(state.fill_medians.get(c)).cast("double")
             values.append(F.coalesce(nan_to_null(F.col(c).cast("double")), median))
-        return dataset.select("*", *[v.alias(n) for v, n in zip(values, names)])
+        return dataset.select("*", *[v.alias(n) for v, n in zip(values, names)]).drop("_plan_vector")
+
+    def _with_plan_vector(self, dataset: DataFrame, state: FittedState) -> DataFrame:
+        """Adds the one-hot vector; NULL and unseen plans are all zeros."""
+        positions = StringIndexerModel.from_labels(
+            list(state.vocabulary), self.getOrDefault(self.planCol), "_plan_position", handleInvalid="keep"
+        ).transform(dataset)
+        encoder = OneHotEncoder(inputCols=["_plan_position"], outputCols=["_plan_vector"])
+        return encoder.fit(positions).transform(positions).drop("_plan_position")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lathe.functions.columns import (
     first_prediction,
     json_number,
+    parsed_json,
     predictions_array,
     record_count,
     seconds_between,
@@ -23,7 +24,6 @@ from lathe.functions.columns import (
     utc_day_start,
     utc_hour_start,
 )
-from lathe.operators.joins import small_side
 from lathe.operators.quantiles import exact_percentiles, join_null_safe
 from lathe.workspace import cut_lineage
 
@@ -83,7 +83,7 @@ def attach_versions(parsed: DataFrame, entities: DataFrame) -> DataFrame:
         F.col("entity_name").alias("model_name"),
         F.col("entity_version").alias("model_version"),
     )
-    return parsed.join(small_side(config), "model_id")
+    return parsed.join(config, "model_id")
 
 
 def prediction_profile(
@@ -93,8 +93,8 @@ def prediction_profile(
 ) -> DataFrame:
     """``group..., n_requests, n_null, mean, stddev, min, <quantiles>, max``.
 
-    Moments come from one aggregation; exact quantiles from the two-pass
-    ranking of :mod:`lathe.operators.quantiles`.  Statistics are NULL for a
+    Moments come from one aggregation; exact quantiles from
+    the ranking of :mod:`lathe.operators.quantiles`.  Statistics are NULL for a
     group without any prediction.
     """
     g = list(group_cols)
@@ -113,7 +113,7 @@ def prediction_profile(
     if not names:
         return moments
     qs = exact_percentiles(
-        parsed, "prediction", [p for _, p in quantiles], names, g, materialize=False
+        parsed, "prediction", [p for _, p in quantiles], names, g
     ).drop("n")
     return join_null_safe(moments, qs, g, "left").select(
         *g, "n_requests", "n_null", "mean", "stddev", "min", *names, "max"
@@ -147,13 +147,12 @@ def drift_vs_previous_day(parsed: DataFrame, floor: float = 1e-6) -> DataFrame:
     probs = [i / 10 for i in range(1, 10)]
     names = [f"d{i}" for i in range(1, 10)]
     edges = exact_percentiles(
-        preds, "prediction", probs, names, ["model_id"], materialize=False
+        preds, "prediction", probs, names, ["model_id"]
     ).select(
         "model_id", F.array(*names).alias("_edges")
     )
-    # One row of nine edges per model: checked for size, then broadcast, so a
-    # model with a large share of the traffic never skews a join.
-    edges = small_side(cut_lineage(edges))
+    # One row of nine edges per model, written first so that its size is known when joining.
+    edges = cut_lineage(edges)
     binned = preds.join(edges, "model_id").select(
         "model_id",
         "day",
@@ -239,7 +238,7 @@ def latency_profile(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_requests"), F.max("execution_ms").alias("max")
     )
     pct = exact_percentiles(
-        narrow, "execution_ms", [0.5, 0.95, 0.99], ["p50", "p95", "p99"], keys, materialize=False
+        narrow, "execution_ms", [0.5, 0.95, 0.99], ["p50", "p95", "p99"], keys
     ).drop("n")
     return join_null_safe(counts, pct, keys, "left").select(*keys, "n_requests", "p50", "p95", "p99", "max")
 
@@ -250,7 +249,7 @@ def hourly_errors(log: DataFrame, entities: DataFrame) -> DataFrame:
         log.select("request_id", "served_entity_id", "request_time", "status_code")
     )
     config = entities.select("served_entity_id", "endpoint_name")
-    joined = narrow.join(small_side(config), "served_entity_id")
+    joined = narrow.join(config, "served_entity_id")
     agg = joined.groupBy("endpoint_name", utc_hour_start("request_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(F.col("status_code") != 200).alias("n_failed"),
@@ -291,56 +290,114 @@ def drift_vs_baseline(parsed: DataFrame, baseline: DataFrame, floor: float = 1e-
     """Per model and day: stability index and binned KS distance to a baseline.
 
     ``baseline`` holds the predictions to compare with (column ``prediction``), e.g. the
-    champion's predictions on its validation split.  Its exact deciles are the
-    bin edges for every model and day; shares are floored at ``floor`` for
-    the index, unfloored for KS.
+    champion's predictions on its validation split; without any there are no rows.
     """
-    spark = parsed.sparkSession
-    probs = [i / 10 for i in range(1, 10)]
-    names = [f"d{i}" for i in range(1, 10)]
-    ref = baseline.select(F.col("prediction").cast("double").alias("prediction"))
-    edges_row = exact_percentiles(ref, "prediction", probs, names).first()
-    n_base = edges_row["n"]
-    if not n_base:
-        raise ValueError("the baseline has no predictions")
-    edges = [edges_row[n] for n in names]
+    name = F.lit("prediction").alias("feature")
+    value = F.col("prediction").cast("double").alias("value")
+    served = parsed.where(F.col("prediction").isNotNull())
+    drift = binned_drift(
+        served.select("model_id", utc_day("timestamp").alias("day"), name, value),
+        baseline.select(name, value),
+        ["model_id", "day"],
+        floor,
+    )
+    return drift.select("model_id", "day", F.col("n").alias("n_day"), "n_baseline", "psi", "ks")
 
-    def binned(df: DataFrame) -> DataFrame:
-        arr = F.array(*[F.lit(e) for e in edges])
-        return df.withColumn("bin", F.size(F.filter(arr, lambda e: F.col("prediction") >= e)))
 
-    base_counts = binned(ref.where(F.col("prediction").isNotNull())).groupBy("bin").agg(
-        F.count(F.lit(1)).alias("cb")
+def champion_share(log: DataFrame, entities: DataFrame, alias_log: DataFrame) -> DataFrame:
+    """Per model and UTC day: requests answered by the champion of that moment, by another
+    version, and while there was no champion.
+
+    Each served entity carries its model's champion moves in order, so a request
+    finds the one in force without a join per move.
+    """
+    in_force = F.when(F.col("action") != "delete", F.col("version")).alias("champion")
+    rank = F.coalesce(F.col("version"), F.lit(-1)).alias("rank")
+    moves = (
+        alias_log.where(F.col("alias") == "champion")
+        .groupBy(F.col("model_name").alias("entity_name"))
+        .agg(F.sort_array(F.collect_list(F.struct("set_at", rank, in_force))).alias("moves"))
+    )
+    config = entities.join(moves, "entity_name", "left").select(
+        "served_entity_id",
+        F.col("entity_name").alias("model_name"),
+        F.col("entity_version").try_cast("int").alias("served"),
+        "moves",
     )
-    bins = spark.range(10).select(F.col("id").cast("int").alias("bin"))
-    base_shares = bins.join(base_counts, "bin", "left").select(
-        "bin", (F.coalesce("cb", F.lit(0)) / F.lit(n_base)).alias("share_base")
+    requests = once_per_request(log.select("request_id", "request_time", "served_entity_id"))
+    earlier = F.filter("moves", lambda m: m["set_at"] <= F.col("request_time"))
+    answered = requests.join(config, "served_entity_id").select(
+        "model_name",
+        utc_day("request_time").alias("day"),
+        "served",
+        F.try_element_at(earlier, F.lit(-1))["champion"].alias("champion"),
     )
-    preds = parsed.where(F.col("prediction").isNotNull()).select(
-        "model_id", utc_day("timestamp").alias("day"), "prediction"
+    same = F.col("served").eqNullSafe(F.col("champion"))
+    known = F.col("champion").isNotNull()
+    counts = answered.groupBy("model_name", "day").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(known & same).alias("n_champion"),
+        F.count_if(known & ~same).alias("n_other"),
+        F.count_if(~known).alias("n_no_champion"),
     )
-    counts = binned(preds).groupBy("model_id", "day", "bin").agg(F.count(F.lit(1)).alias("c"))
-    totals = counts.groupBy("model_id", "day").agg(F.sum("c").alias("n"))
-    grid = totals.crossJoin(F.broadcast(base_shares))
-    shares = grid.join(counts, ["model_id", "day", "bin"], "left").select(
-        "model_id", "day", "bin", "n", (F.coalesce("c", F.lit(0)) / F.col("n")).alias("share"),
-        "share_base",
+    return counts.withColumn("champion_share", F.col("n_champion") / F.col("n_requests"))
+
+
+def logged_records(log: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """One row per record sent or prediction answered, once per request.
+
+    Columns: ``request_id, timestamp, model_id, position, sent`` (whether there is
+    such a record), the ``fields`` of the record (name to type; NULL if missing or of
+    another kind) and the ``prediction`` at its place.  Texts are parsed before the
+    de-duplicating shuffle.
+    """
+    sent = F.try_variant_get(parsed_json("request"), "$.dataframe_records", "array<variant>")
+    read = F.transform(
+        sent, lambda r: F.struct(*[F.try_variant_get(r, f"$.{f}", t).alias(f) for f, t in fields.items()])
     )
-    cum = Window.partitionBy("model_id", "day").orderBy("bin").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    narrow = once_per_request(
+        log.select(
+            "request_id",
+            F.col("request_time").alias("timestamp"),
+            F.col("served_entity_id").alias("model_id"),
+            read.alias("_records"),
+            F.transform(predictions_array("response"), json_number).alias("_answers"),
+        )
     )
-    a = F.greatest(F.col("share"), F.lit(floor))
-    b = F.greatest(F.col("share_base"), F.lit(floor))
-    scored = shares.select(
-        "model_id", "day", "n",
-        ((a - b) * F.log(a / b)).alias("_psi"),
-        F.abs(F.sum("share").over(cum) - F.sum("share_base").over(cum)).alias("_gap"),
+    rows = narrow.select(
+        "request_id",
+        "timestamp",
+        "model_id",
+        F.posexplode(
+            F.arrays_zip(
+                F.transform(F.coalesce("_records", F.array()), lambda r: F.struct(F.lit(True).alias("sent"), r.alias("r"))).alias("a"),
+                F.coalesce("_answers", F.array().cast("array<double>")).alias("p"),
+            )
+        ).alias("position", "_row"),
     )
-    return scored.groupBy("model_id", "day").agg(
-        F.first("n").cast("bigint").alias("n_day"),
-        F.lit(n_base).cast("bigint").alias("n_baseline"),
-        F.sum("_psi").alias("psi"),
-        F.max("_gap").alias("ks"),
+    return rows.select(
+        "request_id", "timestamp", "model_id", "position",
+        F.coalesce("_row.a.sent", F.lit(False)).alias("sent"),
+        *[F.col(f"_row.a.r.{f}").alias(f) for f in fields],
+        F.col("_row.p").alias("prediction"),
+    )
+
+
+def live_accuracy(log: DataFrame, truth: DataFrame, key: str, label: str) -> DataFrame:
+    """Per model and UTC day: how far served predictions were from what came true.
+
+    ``truth`` has one row per ``key``.  A prediction belongs to the record at its place in
+    the request; those without a known key count as unmatched.
+    """
+    served = logged_records(log, {key: "bigint"}).where(F.col("prediction").isNotNull())
+    joined = served.join(truth.select(key, F.col(label).cast("double").alias("truth")), key, "left")
+    error = F.col("prediction") - F.col("truth")
+    return joined.groupBy("model_id", utc_day("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_predictions"),
+        F.count("truth").alias("n_matched"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(error).alias("bias"),
     )
 
 

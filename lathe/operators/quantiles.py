@@ -1,26 +1,20 @@
-"""Exact percentiles per group, without holding a group in one task's memory.
+"""Exact percentiles per group, without holding a group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, which fails for a hot group.  Here the work is split in two passes:
-
-1. One aggregation gives each group's count, min, max and approximate
-   quantiles just below and just above every target rank
-   (``percentile_approx`` has rank error at most ``n / accuracy``).
-2. Only the rows between those brackets are ranked exactly, after counting
-   the rows below the lower bracket.  A slice holds about ``6 n / accuracy``
-   rows of its group, so even a group with a third of all rows is ranked in
-   small pieces.
-
-Small groups (up to ``8 * accuracy`` rows) are ranked whole.  Percentile
-``p`` of ``k`` sorted values sits at position ``p * (k - 1)``, interpolated
-linearly, as in ``quantile_cont``.
+buffer, which fails for a hot group.  Here equal values are counted first, so a
+repeated value is one row whatever its share.  The counts are then dealt into
+ranges of (group, value).  The size of each range tells which ranks it holds,
+and running totals are taken only inside the ranges that hold a wanted rank.
+
+Percentile ``p`` of ``k`` sorted values sits at position ``p * (k - 1)``,
+interpolated linearly, as in ``quantile_cont``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.columns import nan_to_null
@@ -28,105 +22,55 @@ from lathe.workspace import cut_lineage
 
 
 def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    group_cols: Sequence[str] = (),
-    accuracy: int = 10000,
-    materialize: bool = True,
+    df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str], group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group with ``n`` (non-missing values) and one column per name.
 
     NULL and NaN values are ignored; a group whose values are all missing
-    gets ``n = 0`` and NULL percentiles.  The (group, value) rows are read by
-    three passes, so unless the caller already materialised its input they
-    are written once to the shared checkpoint folder first.
+    gets ``n = 0`` and NULL percentiles.  A NULL group is a group.
     """
     if len(probs) != len(names):
         raise ValueError("probs and names must have the same length")
-    groups = list(group_cols) or ["_g"]
-    eps = 1.0 / accuracy
-    lows = [max(0.0, p - 3 * eps) for p in probs]
-    highs = [min(1.0, p + 3 * eps) for p in probs]
-    small = 8 * accuracy
-
-    keys = [F.col(g) for g in group_cols] or [F.lit(1).alias("_g")]
-    vals = df.select(*keys, nan_to_null(F.col(value).cast("double")).alias("_v"))
-    if materialize:
-        vals = cut_lineage(vals)
-    stats = vals.groupBy(*groups).agg(
-        F.count("_v").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_approx"),
-    )
-
-    # One row per group and target: the exact ranks needed and the bracket.
-    targets = stats.select(
-        *groups,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("tid"),
-                        F.lit(float(p)).alias("p"),
-                        F.lit(lows[i]).alias("lo_p"),
-                        F.lit(highs[i]).alias("hi_p"),
-                        F.col("_approx")[i].alias("lo_a"),
-                        F.col("_approx")[len(probs) + i].alias("hi_a"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("_t"),
-        "_min",
-        "_max",
-    ).select(
-        *groups,
-        "_n",
-        F.col("_t.tid").alias("_tid"),
-        (F.col("_t.p") * (F.col("_n") - 1)).alias("_pos"),
-        F.when((F.col("_n") <= small) | (F.col("_t.lo_p") <= 0), F.col("_min"))
-        .otherwise(F.col("_t.lo_a"))
-        .alias("_lo"),
-        F.when((F.col("_n") <= small) | (F.col("_t.hi_p") >= 1), F.col("_max"))
-        .otherwise(F.col("_t.hi_a"))
-        .alias("_hi"),
-    ).where(F.col("_n") > 0)
-    targets = targets.withColumn("_r0", F.floor("_pos").cast("bigint")).withColumn(
-        "_r1", F.ceil("_pos").cast("bigint")
+    groups = list(group_cols)
+    counts = cut_lineage(
+        df.select(*groups, nan_to_null(F.col(value).cast("double")).alias("_v"))
+        .groupBy(*groups, "_v")
+        .agg(F.count("_v").alias("_c"))
+        .repartitionByRange(*groups, "_v")
+        .withColumn("_range", F.spark_partition_id())
     )
 
-    present = vals.where(F.col("_v").isNotNull())
-    joined = join_null_safe(present, targets, groups)
-    key = [*groups, "_tid"]
-    below = joined.groupBy(*key).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    window = Window.partitionBy(*key).orderBy("_v")
-    ranked = (
-        joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .withColumn("_rn", F.row_number().over(window))
-        .transform(lambda d: join_null_safe(d, below, key))
-        .withColumn("_rank", F.col("_below") + F.col("_rn") - 1)
-        .where((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1")))
+    # One row per group and range: the ranks it holds are _start to _start + _held - 1.
+    group = Window.partitionBy(*groups)
+    ranges = (
+        counts.groupBy(*groups, "_range")
+        .agg(F.sum("_c").alias("_held"))
+        .withColumn("n", F.sum("_held").over(group))
+        .withColumn("_start", F.sum("_held").over(group.orderBy("_range")) - F.col("_held"))
     )
-    picked = ranked.groupBy(*key).agg(
-        F.first("_pos").alias("_pos"),
-        F.first("_r0").alias("_r0"),
-        F.max(F.when(F.col("_rank") == F.col("_r0"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_v1"),
-    ).select(
-        *groups,
-        "_tid",
-        (F.col("_v0") + (F.col("_pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0"))).alias("_q"),
+    positions = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = F.array(*[f(p).cast("bigint") for p in positions for f in (F.floor, F.ceil)])
+    in_range = F.exists(ranks, lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_held")))
+    wanted = ranges.where(in_range | (F.col("n") == 0)).drop("_held")
+
+    running = Window.partitionBy(*groups, "_range").orderBy("_v")
+    ranked = join_null_safe(counts, wanted, [*groups, "_range"]).withColumn(
+        "_end", F.col("_start") + F.sum("_c").over(running)
     )
-    wide = picked.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_tid") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
+
+    def value_at(rank: Column) -> Column:
+        held = (rank >= F.col("_end") - F.col("_c")) & (rank < F.col("_end"))
+        return F.max(F.when(held, F.col("_v")))
+
+    found = ranked.groupBy(*groups, "n").agg(
+        *[value_at(F.floor(p)).alias(f"_low{i}") for i, p in enumerate(positions)],
+        *[value_at(F.ceil(p)).alias(f"_high{i}") for i, p in enumerate(positions)],
     )
-    counts = stats.select(*groups, F.col("_n").alias("n"))
-    result = join_null_safe(counts, wide, groups, "left")
-    return result if group_cols else result.drop("_g")
+    between = [
+        (F.col(f"_low{i}") + (p - F.floor(p)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(name)
+        for i, (p, name) in enumerate(zip(positions, names))
+    ]
+    return found.select(*groups, "n", *between)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:

@@ -18,16 +18,29 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
-from lathe.functions.metrics import get_metric, regression_metrics
+from lathe.functions.metrics import (
+    binary_classification_metrics,
+    get_metric,
+    macro_f1,
+    metrics_long,
+    regression_metrics,
+)
 from lathe.operators.features import AccountFeaturizer, AccountFeaturizerModel
 from lathe.workspace import cut_lineage
 
@@ -82,6 +95,30 @@ def infer_task(df: DataFrame, label: str) -> str:
     return task_profile(df, [label]).first()["task_type"]
 
 
+def metrics_for_task(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """``task_type, metric, average, value, n``: the metrics that fit what the label is.
+
+    F1 is binary (1 is positive) if labels and predictions together have at most two
+    values, else macro.
+    """
+    task, average = infer_task(df, label), None
+    if task == "regression":
+        wide, names = regression_metrics(df, label, prediction), ["mae", "rmse", "r2"]
+    else:
+        seen = df.select(F.explode(F.array(F.col(label).cast("double"), F.col(prediction).cast("double"))))
+        average = "binary" if seen.distinct().limit(3).count() <= 2 else "macro"
+        wide, names = binary_classification_metrics(df, label, prediction), ["accuracy", "f1"]
+        if average == "macro":
+            wide = wide.withColumn("f1", F.lit(macro_f1(df, label, prediction).first()["macro_f1"]))
+    return metrics_long(wide, names).select(
+        F.lit(task).alias("task_type"),
+        "metric",
+        F.when(F.col("metric") == "f1", F.lit(average)).cast("string").alias("average"),
+        "value",
+        "n",
+    )
+
+
 # ---------------------------------------------------------------- data
 
 
@@ -200,6 +237,9 @@ class Family:
     # Whether fitted models can be large enough (deep forests) that the
     # driver heap limits how many are held at once.
     large_models: bool = True
+    # The setting that says how many trees an ensemble has.  Fitting adds trees one
+    # after the other, so one fit also gives every shorter ensemble.
+    length: str | None = None
 
 
 # Deep trees grow level by level, one distributed pass per group of nodes.
@@ -264,9 +304,10 @@ LINEAR_GRID = tuple(
     {"reg_param": r} for r in (0.0, 0.01, 0.1, 1.0)
 )
 
-RANDOM_FOREST = Family("random_forest", "regression", forest_regressor, FOREST_GRID)
+RANDOM_FOREST = Family("random_forest", "regression", forest_regressor, FOREST_GRID, length="n_estimators")
 GRADIENT_BOOSTED = Family(
-    "gradient_boosted_trees", "regression", gbt_regressor, GBT_GRID, parallelism=6, large_models=False
+    "gradient_boosted_trees", "regression", gbt_regressor, GBT_GRID, parallelism=6, large_models=False,
+    length="n_iterations",
 )
 LINEAR = Family(
     "linear_regression", "regression", linear_regressor, LINEAR_GRID, parallelism=6, large_models=False
@@ -288,7 +329,6 @@ class TrialResult:
     trial_number: int
     params: dict
     metrics: dict[str, float]
-    model: object
     run_id: str
     start: dt.datetime
     end: dt.datetime
@@ -314,30 +354,59 @@ def run_trials(
 ) -> list[TrialResult]:
     """Fit every parameter set on train and score it on val, a few at a time.
 
-    Fitted forests live on the driver until saved, and an unlimited-depth
-    forest of 300 trees is large, so only ``parallelism`` fits run at once.
+    Sets that differ only in the number of trees share one fit: each gets the first
+    trees of the longest ensemble.  Fitted forests live on the driver until scored
+    and saved, and an unlimited-depth forest of 300 trees is large, so only
+    ``parallelism`` fits run at once.
     """
     if "val" not in data.splits:
         raise ValueError("a hyperparameter search needs a validation split")
     train, val = data.splits["train"], data.splits["val"]
 
-    def one(i_params):
-        i, params = i_params
+    together: dict[tuple, list[tuple[int, dict]]] = {}
+    for i, params in enumerate(points):
+        shared = tuple((k, v) for k, v in sorted(params.items()) if k != family.length)
+        together.setdefault(shared, []).append((i, params))
+
+    def fit_and_score(trials: list[tuple[int, dict]]) -> list[TrialResult]:
         start = dt.datetime.now(dt.timezone.utc)
-        model = family.make(params).fit(train)
-        metrics = regression_scores(score(model, val))
-        end = dt.datetime.now(dt.timezone.utc)
-        result = TrialResult(i, params, metrics, model, uuid.uuid4().hex, start, end)
-        if save_root:
-            result.path = f"{save_root}/{result.run_id}"
-            save_model(data, model, result.path)
-        return result
+        longest = max((params for _, params in trials), key=lambda p: p.get(family.length, 0))
+        fitted = family.make(longest).fit(train)
+        results = []
+        for i, params in trials:
+            model = first_trees(fitted, params[family.length]) if family.length else fitted
+            metrics = regression_scores(score(model, val))
+            end = dt.datetime.now(dt.timezone.utc)
+            result = TrialResult(i, params, metrics, uuid.uuid4().hex, start, end)
+            if save_root:
+                result.path = f"{save_root}/{result.run_id}"
+                save_model(data, model, result.path)
+            results.append(result)
+        return results
+
+    # The deepest trees take longest, so they start first.
+    deepest_first = sorted(together.values(), key=lambda t: -_depth(t[0][1].get("max_depth", 0)))
 
     workers = parallelism if parallelism is not None else family.parallelism
     if parallelism is None and family.large_models:
         workers = min(workers, _trials_for_driver_heap(train.sparkSession))
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        return list(pool.map(one, enumerate(points)))
+        done = [r for results in pool.map(fit_and_score, deepest_first) for r in results]
+    return sorted(done, key=lambda r: r.trial_number)
+
+
+def first_trees(model, count: int):
+    """The ensemble of a fitted regression forest's or boosted model's first ``count`` trees."""
+    java = model._java_obj
+    if count == java.getNumTrees():
+        return model
+    trees = java.trees()[:count]
+    regression = SparkContext._active_spark_context._jvm.org.apache.spark.ml.regression
+    if isinstance(model, GBTRegressionModel):
+        weights = java.treeWeights()[:count]
+        return GBTRegressionModel(regression.GBTRegressionModel(java.uid(), trees, weights, java.numFeatures()))
+    forest = RandomForestRegressionModel(regression.RandomForestRegressionModel(java.uid(), trees, java.numFeatures()))
+    return forest.set(forest.numTrees, count)
 
 
 def _trials_for_driver_heap(spark) -> int:

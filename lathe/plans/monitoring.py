@@ -149,6 +149,34 @@ def dedupe_inference_log(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select(*load(spark, tables, "payload").columns, "copies")
 
 
+def champion_traffic_share(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each model's daily traffic the champion of that moment answered."""
+    return log_ops.champion_share(
+        load(spark, tables, "payload"), load(spark, tables, "served_entities"), load(spark, tables, "alias_log")
+    )
+
+
+def live_accuracy_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Error of served spend predictions against the accounts' actual spend, per model and day."""
+    accounts = load(spark, tables, "accounts").select("account_id", "target").dropDuplicates(["account_id"])
+    return log_ops.live_accuracy(load(spark, tables, "payload"), accounts, "account_id", "target")
+
+
+def replay_log_with_challenger(spark: SparkSession, tables: str) -> DataFrame:
+    """Every logged record scored again by a newly trained forest, beside the served prediction."""
+    from lathe.operators import training as tr
+    from lathe.plans.training import train_and_save_forest
+
+    path = Workspace.create(spark, "replay").path("models", "challenger")
+    train_and_save_forest(spark, tables, path)
+    fields = {"monthly_spend": "double", "plan_type": "string", "tenure_months": "int", "n_orders": "bigint"}
+    records = log_ops.logged_records(load(spark, tables, "payload"), fields).where("sent")
+    served = records.withColumnRenamed("prediction", "served_prediction")
+    return tr.load_model(path).transform(served).select(
+        "request_id", "position", "model_id", "served_prediction", F.col("prediction").alias("challenger_prediction")
+    )
+
+
 def late_arrivals_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per day by how late they reached the log."""
     return log_ops.lateness_by_day(load(spark, tables, "payload"))
@@ -282,6 +310,40 @@ SELECT served_entity_id, request_date, count(*) AS n_requests,
 FROM d GROUP BY ALL
 """
 
+CHAMPION_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT request_id, request_time, served_entity_id FROM payload),
+r AS (
+  SELECT d.request_id, d.request_time, s.entity_name AS model_name,
+         TRY_CAST(s.entity_version AS INTEGER) AS served,
+         max({'set_at': a.set_at, 'rank': coalesce(a.version, -1),
+              'champion': CASE WHEN a.action <> 'delete' THEN a.version END}).champion AS champion
+  FROM d JOIN served_entities s USING (served_entity_id)
+  LEFT JOIN alias_log a ON a.alias = 'champion' AND a.model_name = s.entity_name AND a.set_at <= d.request_time
+  GROUP BY ALL
+)
+SELECT model_name, CAST(timezone('UTC', request_time) AS DATE) AS day, count(*) AS n_requests,
+       count(*) FILTER (WHERE served = champion) AS n_champion,
+       count(*) FILTER (WHERE champion IS NOT NULL AND served IS DISTINCT FROM champion) AS n_other,
+       count(*) FILTER (WHERE champion IS NULL) AS n_no_champion,
+       count(*) FILTER (WHERE served = champion) / count(*) AS champion_share
+FROM r GROUP BY ALL
+"""
+
+LIVE_ACCURACY_SQL = f"""
+WITH p AS (
+  SELECT a.model_id, CAST(timezone('UTC', a.timestamp) AS DATE) AS day, a.prediction,
+         CASE WHEN json_valid(q.request)
+              THEN TRY_CAST(json_extract(q.request, '$.dataframe_records[' || a.position || '].account_id') AS BIGINT)
+         END AS account_id
+  FROM ({ALL_PREDICTIONS_SQL}) a JOIN (SELECT DISTINCT request_id, request FROM payload) q USING (request_id)
+  WHERE a.prediction IS NOT NULL
+), t AS (SELECT DISTINCT account_id, target FROM accounts)
+SELECT model_id, day, count(*) AS n_predictions, count(target) AS n_matched,
+       avg(abs(prediction - target)) AS mae, sqrt(avg((prediction - target) * (prediction - target))) AS rmse,
+       avg(prediction - target) AS bias
+FROM p LEFT JOIN t USING (account_id) GROUP BY ALL
+"""
+
 DEDUPED_LOG_SQL = "SELECT *, count(*) AS copies FROM payload GROUP BY ALL"
 
 LATENESS_BY_DAY_SQL = """

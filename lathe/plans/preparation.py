@@ -101,7 +101,8 @@ def split_stage(
     path = ws.path("stage", "assignment")
     assignment.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    sizes = {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
+    expected = spl.SPLITS if len(parsed) == 3 else ("train", "test")
+    sizes = dict.fromkeys(expected, 0) | {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
     tables = write_split_tables(ingested, stored, ws, present=[k for k, v in sizes.items() if v])
     return SplitResult(stored, sizes, tables)
 
@@ -128,15 +129,16 @@ def validate_transformed(outputs: dict[str, DataFrame]) -> None:
 
 
 def transform_stage(
-    spark: SparkSession, split_tables: dict[str, str], ws: Workspace
+    spark: SparkSession, split_tables: dict[str, str], ws: Workspace, sizes: dict[str, int]
 ) -> tuple[feat.FittedState, dict[str, str]]:
     """Fit on train only, transform every split, validate, and store the results.
 
     The transformed tables get new names and carry the table properties
     ``data_transformed``, ``transformer`` and ``transformed_at``.
     """
-    if "train" not in split_tables:
-        raise ValueError("no train split to fit the transform on")
+    for name, size in sizes.items():
+        if not size:
+            raise ValueError(f"the {name} split has no rows to transform")
     train = spark.table(split_tables["train"])
     state = fitted_state(train)
     outputs = {
@@ -240,7 +242,7 @@ def transform_stage_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Split, fit on train, transform and store every split; long-form result."""
     ws = Workspace.create(spark, "transform")
     split = split_stage(spark, load(spark, tables, "accounts"), ws)
-    state, written = transform_stage(spark, split.tables, ws)
+    state, written = transform_stage(spark, split.tables, ws, split.sizes)
     parts = []
     for name, table in split.tables.items():
         rows = spark.table(table).select(KEY, "monthly_spend", "plan_type")

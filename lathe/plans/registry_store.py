@@ -137,9 +137,13 @@ class RegistryStore:
         self.append_rows(
             "model_versions", [(model_name, version, run_id, at, test_metric, test_score, status)]
         )
-        self.append_rows("alias_log", [(model_name, "challenger", version, "set", at, self.set_by)])
+        self.set_alias(model_name, "challenger", version)
         return version
 
+    def set_alias(self, model_name: str, alias: str, version: int) -> None:
+        """Point an alias at a version from now on."""
+        self.append_rows("alias_log", [(model_name, alias, version, "set", now(), self.set_by)])
+
     def alias_version(self, model_name: str, alias: str) -> int | None:
         row = (
             aliases_in_force(self.table("alias_log"))

@@ -82,13 +82,21 @@ def _trial_frame(spark: SparkSession, results: list[tr.TrialResult], best: tr.Tr
     )
 
 
+def train_and_save_forest(
+    spark: SparkSession, tables: str, path: str, max_depth: int = 5
+) -> tuple[tr.PreparedData, tr.RandomForestRegressionModel]:
+    """Fit 50 trees for next-period spend on the train accounts and save them with their transform."""
+    splits = account_splits(spark, tables)
+    data = tr.prepare_accounts(splits, "target")
+    model = tr.forest_regressor({"n_estimators": 50, "max_depth": max_depth}).fit(data.splits["train"])
+    tr.save_model(data, model, path, raw_train=splits["train"])
+    return data, model
+
+
 def train_random_forest(spark: SparkSession, tables: str) -> DataFrame:
     """The shipped forest (50 trees, depth 5) on train; predictions for test accounts."""
     ws = Workspace.create(spark, "forest")
-    splits = account_splits(spark, tables)
-    data = tr.prepare_accounts(splits, "target")
-    model = tr.forest_regressor({"n_estimators": 50, "max_depth": 5}).fit(data.splits["train"])
-    tr.save_model(data, model, ws.path("models", "forest"), raw_train=splits["train"])
+    data, model = train_and_save_forest(spark, tables, ws.path("models", "forest"))
     pred = model.transform(data.splits["test"])
     return pred.select(KEY, F.col("label").alias("target"), "prediction")
 

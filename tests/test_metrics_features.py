@@ -80,14 +80,30 @@ def test_exact_percentiles_match_numpy(spark):
             assert got[g][name] == pytest.approx(float(np.quantile(x, p)), abs=1e-9)
 
 
-def test_exact_percentiles_wide_group_uses_slices(spark):
+def test_exact_percentiles_over_many_ranges(spark):
     import numpy as np
 
-    # Small accuracy forces the sketch-and-slice path on a modest group.
-    df = spark.range(0, 20001).select((F.col("id") * 7 % 20001).cast("double").alias("v"))
-    got = exact_percentiles(df, "v", [0.5, 0.9], ["m", "q"], accuracy=100).first()
-    x = np.arange(20001, dtype=float)
-    assert got["m"] == np.quantile(x, 0.5) and got["q"] == pytest.approx(np.quantile(x, 0.9))
+    # Half of all rows hold one value, the rest are all different.
+    df = spark.range(0, 200_001).select(F.when(F.col("id") % 2 == 0, 50_000.0).otherwise(F.col("id")).alias("v"))
+    got = exact_percentiles(df, "v", [0.0, 0.5, 0.9, 1.0], ["low", "m", "q", "high"]).first()
+    x = np.where(np.arange(200_001) % 2 == 0, 50_000.0, np.arange(200_001))
+    want = np.quantile(x, [0.0, 0.5, 0.9, 1.0])
+    assert [got["n"], got["low"], got["m"], got["q"], got["high"]] == pytest.approx([200_001, *want])
+
+
+def test_ten_thousand_plans_fit_train_and_score(spark):
+    from lathe.operators import training as tr
+
+    rows = spark.range(10_001).select(
+        F.col("id").alias("account_id"), F.concat(F.lit("plan "), "id").alias("plan_type"),
+        F.col("id").cast("double").alias("monthly_spend"), F.lit(1).alias("tenure_months"),
+        F.lit(2).alias("n_orders"), (F.col("id") * 2.5).alias("target"),
+    )
+    data = tr.prepare_accounts({"train": rows}, "target")
+    model = tr.linear_regressor({"reg_param": 1.0}).setMaxIter(2).fit(data.splits["train"])
+    scored = data.pipeline(model).transform(rows.withColumn("plan_type", F.lit("unseen")))
+    assert data.splits["train"].first()["features"].size == 10_005
+    assert scored.where(F.col("prediction").isNotNull()).count() == 10_001
 
 
 def test_feature_state_and_transform(spark):

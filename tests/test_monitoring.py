@@ -16,6 +16,8 @@ CASES = [
     (mon.version_daily_profile, mon.VERSION_DAILY_PROFILE_SQL),
     (mon.monitor_inference_log, mon.DAILY_PROFILE_SQL),
     (mon.prediction_drift_daily, mon.DRIFT_VS_PREVIOUS_DAY_SQL),
+    (mon.champion_traffic_share, mon.CHAMPION_SHARE_SQL),
+    (mon.live_accuracy_daily, mon.LIVE_ACCURACY_SQL),
     (mon.usage_summary, mon.USAGE_SUMMARY_SQL),
     (mon.dedupe_inference_log, mon.DEDUPED_LOG_SQL),
     (mon.late_arrivals_by_day, mon.LATENESS_BY_DAY_SQL),

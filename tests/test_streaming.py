@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lathe.plans.lifecycle import Lifecycle
-from lathe.streaming.scoring import scored_output, start_scoring_stream
+from lathe.streaming.scoring import score_micro_batch, scored_output, start_scoring_stream
 from lathe.workspace import Workspace
 from tests.conftest import data_dir
 
@@ -36,3 +36,14 @@ def test_scoring_stream_survives_restart(spark):
     diff = out.select("account_id", "prediction").exceptAll(batch_scores.select("account_id", "prediction"))
     assert diff.count() == 0
     assert out.select("batch_id").distinct().count() == 2
+
+    # A micro-batch replayed after a promotion keeps its version and replaces its own rows.
+    def state():
+        log = spark.table(ws.table("payload")).select("served_entity_id", "request", "response")
+        return sorted(map(str, scored_output(spark, sink).collect())), sorted(map(str, log.collect()))
+
+    before = state()
+    life.store.set_alias(life.model_name, "champion", life.store.register(life.model_name, None, "rmse", 1.0))
+    batch_id = out.agg(F.min("batch_id")).first()[0]
+    score_micro_batch(life, parts[0].drop("target", "churned"), batch_id, sink)
+    assert state() == before

@@ -106,3 +106,25 @@ def test_task_override(spark, tables):
     life.split()
     with pytest.raises(ValueError, match="classification"):
         life.search(n_trials=1)
+
+
+def test_shorter_ensembles_are_the_first_trees_of_a_longer_one(spark, tmp_path):
+    from pyspark.ml.linalg import Vectors
+
+    # Made-up numbers with a curved relation.
+    rows = [(float(i % 17 * i % 23), Vectors.dense(float(i % 17), float(i % 23))) for i in range(200)]
+    train = spark.createDataFrame(rows, ["label", "features"]).coalesce(1).cache()
+    long = tr.gbt_regressor({"n_iterations": 5, "max_depth": 3}).fit(train)
+    short = tr.gbt_regressor({"n_iterations": 3, "max_depth": 3}).fit(train)
+
+    def predicted(model):
+        return [r["prediction"] for r in model.transform(train).collect()]
+
+    tr.first_trees(long, 3).write().save(str(tmp_path / "boosted"))
+    assert predicted(tr.GBTRegressionModel.load(str(tmp_path / "boosted"))) == pytest.approx(predicted(short))
+    forest = tr.forest_regressor({"n_estimators": 6, "max_depth": 3}).fit(train)
+    part = tr.first_trees(forest, 2)
+    path = str(tmp_path / "forest")
+    part.write().save(path)
+    mean = [sum(t.predict(r["features"]) for t in forest.trees[:2]) / 2 for r in train.collect()]
+    assert predicted(tr.RandomForestRegressionModel.load(path)) == pytest.approx(mean)
