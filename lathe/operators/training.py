@@ -406,7 +406,8 @@ def first_trees(model, count: int):
         weights = java.treeWeights()[:count]
         return GBTRegressionModel(regression.GBTRegressionModel(java.uid(), trees, weights, java.numFeatures()))
     forest = RandomForestRegressionModel(regression.RandomForestRegressionModel(java.uid(), trees, java.numFeatures()))
-    return forest.set(forest.numTrees, count)
+    forest.set(forest.numTrees, count)
+    return forest
 
 
 def _trials_for_driver_heap(spark) -> int:
