@@ -128,3 +128,15 @@ def test_shorter_ensembles_are_the_first_trees_of_a_longer_one(spark, tmp_path):
     part.write().save(path)
     mean = [sum(t.predict(r["features"]) for t in forest.trees[:2]) / 2 for r in train.collect()]
     assert predicted(tr.RandomForestRegressionModel.load(path)) == pytest.approx(mean)
+
+
+def test_trials_sharing_a_fit_reload_with_their_own_scores(spark, prepared, tmp_path):
+    splits, data = prepared
+    points = [{"n_estimators": n, "max_depth": 3} for n in (4, 9, 2)]
+    results = tr.run_trials(data, tr.RANDOM_FOREST, points, save_root=str(tmp_path))
+    assert [r.params for r in results] == points
+    for result in results:
+        model = tr.load_model(result.path)
+        assert model.stages[-1].getNumTrees == result.params["n_estimators"]
+        scored = model.transform(splits["val"].withColumn("label", F.col("target")))
+        assert tr.regression_scores(scored)["rmse"] == pytest.approx(result.metrics["rmse"])
