@@ -141,16 +141,20 @@ class PreparedData:
 
 
 def _vectorise(
-    df: DataFrame, key: str, label: str, stages: list, partitions: int, fit_rows: bool = False
+    df: DataFrame, key: str, label: str, stages: list, fit_rows: bool = False
 ) -> DataFrame:
-    """``key, label, features`` for every row; rows to fit on also need a label."""
+    """``key, label, features`` for every row; rows to fit on also need a label.
+
+    The number of partitions follows the size of the vectors: a fit makes thousands
+    of passes over them, and each pass costs one task per partition.
+    """
     out = df
     for s in stages:
         out = s.transform(out)
     out = out.select(key, F.col(label).cast("double").alias("label"), "features")
     if fit_rows:
         out = out.where(F.col("label").isNotNull())
-    return cut_lineage(out.repartition(partitions, key).sortWithinPartitions(key))
+    return cut_lineage(out.repartition(key).sortWithinPartitions(key))
 
 
 def prepare_accounts(
@@ -165,10 +169,9 @@ def prepare_accounts(
     assembler = VectorAssembler(
         inputCols=featurizer.output_columns, outputCol="features"
     )
-    parts = train.sparkSession.sparkContext.defaultParallelism
     stages = [featurizer, assembler]
     vectors = {
-        name: _vectorise(df, key, label, stages, parts, fit_rows=name == "train")
+        name: _vectorise(df, key, label, stages, fit_rows=name == "train")
         for name, df in splits.items()
     }
     inputs = ["monthly_spend", "plan_type", *fill_cols]
@@ -204,9 +207,8 @@ def prepare_arrays(
             )
             return df.withColumn("features", array_to_vector(filled))
 
-    parts = train.sparkSession.sparkContext.defaultParallelism
     vectors = {
-        name: _vectorise(df, key, label, [_ArrayToVector()], parts, fit_rows=name == "train")
+        name: _vectorise(df, key, label, [_ArrayToVector()], fit_rows=name == "train")
         for name, df in splits.items()
     }
     return PreparedData(key, label, None, VectorAssembler(inputCols=[], outputCol="_unused"),
@@ -231,12 +233,8 @@ class Family:
     param_text: Callable[[dict], dict[str, str]] = field(
         default=lambda p: {k: ("None" if v is None else str(v)) for k, v in p.items()}
     )
-    # Trials fitted at once.  Boosted trees are long chains of small jobs and
-    # small models, so more of them can overlap than deep forests can.
+    # Fits that run at once.  Each holds its model on the driver until it is saved.
     parallelism: int = 4
-    # Whether fitted models can be large enough (deep forests) that the
-    # driver heap limits how many are held at once.
-    large_models: bool = True
     # The setting that says how many trees an ensemble has.  Fitting adds trees one
     # after the other, so one fit also gives every shorter ensemble.
     length: str | None = None
@@ -306,11 +304,11 @@ LINEAR_GRID = tuple(
 
 RANDOM_FOREST = Family("random_forest", "regression", forest_regressor, FOREST_GRID, length="n_estimators")
 GRADIENT_BOOSTED = Family(
-    "gradient_boosted_trees", "regression", gbt_regressor, GBT_GRID, parallelism=6, large_models=False,
+    "gradient_boosted_trees", "regression", gbt_regressor, GBT_GRID,
     length="n_iterations",
 )
 LINEAR = Family(
-    "linear_regression", "regression", linear_regressor, LINEAR_GRID, parallelism=6, large_models=False
+    "linear_regression", "regression", linear_regressor, LINEAR_GRID
 )
 FOREST_CLASSIFIER = Family("random_forest_classifier", "classification", forest_classifier, FOREST_GRID)
 
@@ -387,10 +385,7 @@ def run_trials(
     # The deepest trees take longest, so they start first.
     deepest_first = sorted(together.values(), key=lambda t: -_depth(t[0][1].get("max_depth", 0)))
 
-    workers = parallelism if parallelism is not None else family.parallelism
-    if parallelism is None and family.large_models:
-        workers = min(workers, _trials_for_driver_heap(train.sparkSession))
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism or family.parallelism) as pool:
         done = [r for results in pool.map(fit_and_score, deepest_first) for r in results]
     return sorted(done, key=lambda r: r.trial_number)
 
@@ -410,17 +405,6 @@ def first_trees(model, count: int):
     return forest
 
 
-def _trials_for_driver_heap(spark) -> int:
-    """One deep-forest trial per 4 GB of configured driver heap, at least one."""
-    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
-    units = {"k": 1 / 2**20, "m": 1 / 1024, "g": 1, "t": 1024}
-    try:
-        gb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2**30
-    except ValueError:
-        gb = 1.0
-    return max(1, int(gb // 4))
-
-
 def best_trial(results: Sequence[TrialResult], metric: str = "rmse") -> TrialResult:
     """Best by the metric's direction; missing and NaN last; ties by trial number."""
     m = get_metric(metric)

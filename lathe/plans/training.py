@@ -10,6 +10,7 @@ tracking store kept as tables.
 from __future__ import annotations
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,10 +162,17 @@ def train_model_families(spark: SparkSession, tables: str) -> DataFrame:
     splits = account_splits(spark, tables)
     data = tr.prepare_accounts(splits, "target")
     batch_id = uuid.uuid4().hex
-    rows = []
-    for family in (tr.RANDOM_FOREST, tr.GRADIENT_BOOSTED, tr.LINEAR):
+    families = (tr.RANDOM_FOREST, tr.GRADIENT_BOOSTED, tr.LINEAR)
+
+    def search(family: tr.Family) -> list[tr.TrialResult]:
         points = tr.draw(family.grid, 10, SEARCH_SEED)
-        results = tr.run_trials(data, family, points, save_root=ws.path("models", family.name))
+        return tr.run_trials(data, family, points, save_root=ws.path("models", family.name))
+
+    # Boosted trees are long chains of small jobs, which leave room for the forests.
+    with ThreadPoolExecutor(len(families)) as pool:
+        searched = list(pool.map(search, families))
+    rows = []
+    for family, results in zip(families, searched):
         best = tr.best_trial(results, "rmse")
         log_search(store, "account_spend", family, batch_id, results)
         rows.append((batch_id, family.name, len(results), best.trial_number, best.metrics["rmse"], best.run_id))
