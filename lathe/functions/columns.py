@@ -13,7 +13,7 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 # Type names that schema_of_variant gives a JSON number.
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def col_of(c: str | Column) -> Column:
@@ -75,7 +75,7 @@ def json_number(v: Column) -> Column:
     Quoted numbers, booleans, nulls, objects and arrays give NULL; whole
     numbers give their double value.
     """
-    is_number = F.schema_of_variant(v).rlike(_NUMERIC_VARIANT)
+    is_number = F.schema_of_variant(v).rlike(NUMERIC_VARIANT)
     return F.when(is_number, F.try_variant_get(v, "$", "double"))
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.columns import (
+    NUMERIC_VARIANT,
     first_prediction,
     json_number,
     parsed_json,
@@ -28,6 +29,14 @@ from lathe.operators.quantiles import exact_percentiles, join_null_safe
 from lathe.workspace import cut_lineage
 
 
+# The first prediction of a response, if it is a number.
+FIRST_PREDICTION = f"""
+CASE WHEN schema_of_variant(try_variant_get(try_parse_json(response), '$.predictions[0]', 'variant'))
+          RLIKE '{NUMERIC_VARIANT}'
+     THEN try_variant_get(try_parse_json(response), '$.predictions[0]', 'double') END
+"""
+
+
 def once_per_request(log: DataFrame, key: str = "request_id") -> DataFrame:
     """One row per request; replays are identical, so any copy will do."""
     return log.dropDuplicates([key])
@@ -57,6 +66,30 @@ def parse_log(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return once_per_request(parsed)
 
 
+def publish_parsed(spark: SparkSession, source: str, view: str) -> DataFrame:
+    """A catalog view that parses a stored log as :func:`parse_log` does.
+
+    ``source`` is a table, or Parquet files as ``parquet.`path` ``.  The view
+    outlasts the session and shows whatever the log holds when it is read.
+    """
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT request_id, r.timestamp, r.model_id, r.prediction
+        FROM (
+          SELECT request_id, any_value(struct(timestamp, model_id, prediction)) AS r
+          FROM (
+            SELECT request_id, request_time AS timestamp, served_entity_id AS model_id,
+                   {FIRST_PREDICTION} AS prediction
+            FROM {source}
+          )
+          GROUP BY request_id
+        )
+        """
+    )
+    return spark.table(view)
+
+
 def parse_all(log: DataFrame) -> DataFrame:
     """One row per element of every valid, non-empty predictions array."""
     narrow = once_per_request(

@@ -20,7 +20,11 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark import SparkContext
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
@@ -95,6 +99,16 @@ def infer_task(df: DataFrame, label: str) -> str:
     return task_profile(df, [label]).first()["task_type"]
 
 
+def classification_metrics(df: DataFrame, label: str, prediction: str) -> tuple[str, DataFrame]:
+    """The F1 average that fits the classes seen, and one row with ``n, accuracy, f1``."""
+    seen = df.select(F.explode(F.array(F.col(label).cast("double"), F.col(prediction).cast("double"))))
+    average = "binary" if seen.distinct().limit(3).count() <= 2 else "macro"
+    wide = binary_classification_metrics(df, label, prediction)
+    if average == "macro":
+        wide = wide.withColumn("f1", F.lit(macro_f1(df, label, prediction).first()["macro_f1"]))
+    return average, wide
+
+
 def metrics_for_task(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """``task_type, metric, average, value, n``: the metrics that fit what the label is.
 
@@ -105,11 +119,8 @@ def metrics_for_task(df: DataFrame, label: str, prediction: str) -> DataFrame:
     if task == "regression":
         wide, names = regression_metrics(df, label, prediction), ["mae", "rmse", "r2"]
     else:
-        seen = df.select(F.explode(F.array(F.col(label).cast("double"), F.col(prediction).cast("double"))))
-        average = "binary" if seen.distinct().limit(3).count() <= 2 else "macro"
-        wide, names = binary_classification_metrics(df, label, prediction), ["accuracy", "f1"]
-        if average == "macro":
-            wide = wide.withColumn("f1", F.lit(macro_f1(df, label, prediction).first()["macro_f1"]))
+        average, wide = classification_metrics(df, label, prediction)
+        names = ["accuracy", "f1"]
     return metrics_long(wide, names).select(
         F.lit(task).alias("task_type"),
         "metric",
@@ -291,6 +302,14 @@ def linear_regressor(params: dict) -> Estimator:
     )
 
 
+def logistic_classifier(params: dict) -> Estimator:
+    return LogisticRegression(
+        regParam=float(params["reg_param"]),
+        labelCol="label",
+        featuresCol="features",
+    )
+
+
 # Search space of the shipped forest: trees 50 to 300 by 50, depth 5, 10, 20 or unlimited.
 FOREST_GRID = tuple(
     {"n_estimators": n, "max_depth": d} for n in range(50, 301, 50) for d in (5, 10, 20, None)
@@ -310,7 +329,8 @@ GRADIENT_BOOSTED = Family(
 LINEAR = Family(
     "linear_regression", "regression", linear_regressor, LINEAR_GRID
 )
-FOREST_CLASSIFIER = Family("random_forest_classifier", "classification", forest_classifier, FOREST_GRID)
+FOREST_CLASSIFIER = Family("forest_clf", "classification", forest_classifier, FOREST_GRID, length="n_estimators")
+LOGISTIC_CLASSIFIER = Family("logit_clf", "classification", logistic_classifier, LINEAR_GRID)
 
 
 def draw(grid: Sequence[dict], n_trials: int, seed: int) -> list[dict]:
@@ -343,6 +363,16 @@ def regression_scores(pred: DataFrame) -> dict[str, float]:
     return {"rmse": row["rmse"], "mae": row["mae"], "r2": row["r2"], "n": row["n"]}
 
 
+def classification_scores(pred: DataFrame) -> dict[str, float]:
+    pred = pred.select("label", "prediction").persist()
+    row = classification_metrics(pred, "label", "prediction")[1].first()
+    pred.unpersist()
+    return {"accuracy": row["accuracy"], "f1": row["f1"], "n": row["n"]}
+
+
+SCORES = {"regression": regression_scores, "classification": classification_scores}
+
+
 def run_trials(
     data: PreparedData,
     family: Family,
@@ -373,7 +403,7 @@ def run_trials(
         results = []
         for i, params in trials:
             model = first_trees(fitted, params[family.length]) if family.length else fitted
-            metrics = regression_scores(score(model, val))
+            metrics = SCORES[family.task](score(model, val))
             end = dt.datetime.now(dt.timezone.utc)
             result = TrialResult(i, params, metrics, uuid.uuid4().hex, start, end)
             if save_root:
@@ -391,16 +421,22 @@ def run_trials(
 
 
 def first_trees(model, count: int):
-    """The ensemble of a fitted regression forest's or boosted model's first ``count`` trees."""
+    """The ensemble of a fitted forest's or boosted model's first ``count`` trees."""
     java = model._java_obj
     if count == java.getNumTrees():
         return model
     trees = java.trees()[:count]
-    regression = SparkContext._active_spark_context._jvm.org.apache.spark.ml.regression
+    ml = SparkContext._active_spark_context._jvm.org.apache.spark.ml
     if isinstance(model, GBTRegressionModel):
         weights = java.treeWeights()[:count]
-        return GBTRegressionModel(regression.GBTRegressionModel(java.uid(), trees, weights, java.numFeatures()))
-    forest = RandomForestRegressionModel(regression.RandomForestRegressionModel(java.uid(), trees, java.numFeatures()))
+        return GBTRegressionModel(ml.regression.GBTRegressionModel(java.uid(), trees, weights, java.numFeatures()))
+    if isinstance(model, RandomForestClassificationModel):
+        made = ml.classification.RandomForestClassificationModel(
+            java.uid(), trees, java.numFeatures(), java.numClasses()
+        )
+    else:
+        made = ml.regression.RandomForestRegressionModel(java.uid(), trees, java.numFeatures())
+    forest = type(model)(made)
     forest.set(forest.numTrees, count)
     return forest
 

@@ -20,10 +20,9 @@ PARSED_VIEW = "payload_parsed"
 
 
 def parse_inference_log(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per request with model id and first prediction; also kept as a view."""
-    parsed = log_ops.parse_log(load(spark, tables, "payload"))
-    parsed.createOrReplaceTempView(PARSED_VIEW)
-    return spark.table(PARSED_VIEW)
+    """One row per request with model id and first prediction, from a lasting catalog view."""
+    view = Workspace.create(spark, "parsed_log").table(PARSED_VIEW)
+    return log_ops.publish_parsed(spark, f"parquet.`{tables.rstrip('/')}/payload.parquet`", view)
 
 
 def parse_all_predictions(spark: SparkSession, tables: str) -> DataFrame:

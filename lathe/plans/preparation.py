@@ -324,15 +324,15 @@ def input_example(spark: SparkSession, tables: str) -> DataFrame:
 
 def sample_baseline_requests(spark: SparkSession, tables: str, seed: int = 7) -> DataFrame:
     """A seeded sample of up to 10 validation accounts, label dropped."""
+    _, rows = _splits(spark, tables)
+    return baseline_sample(rows.where(F.col("split") == "val"), seed)
+
+
+def baseline_sample(accounts: DataFrame, seed: int = 7) -> DataFrame:
+    """Up to 10 of the distinct accounts, without labels; a seed always draws the same ones."""
     from lathe.functions.columns import seeded_md5
 
-    _, rows = _splits(spark, tables)
-    return (
-        rows.where(F.col("split") == "val")
-        .orderBy(seeded_md5(seed, KEY), KEY)
-        .limit(10)
-        .select(KEY, *RAW_FEATURES)
-    )
+    return accounts.select(KEY, *RAW_FEATURES).orderBy(seeded_md5(seed, KEY), KEY).limit(10)
 
 
 def infer_task_type(spark: SparkSession, tables: str) -> DataFrame:

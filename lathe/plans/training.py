@@ -9,13 +9,15 @@ tracking store kept as tables.
 
 from __future__ import annotations
 
+import uuid
 import zlib
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.functions.metrics import macro_f1, regression_metrics
+from lathe.functions.metrics import regression_metrics
 from lathe.operators import splits as spl
 from lathe.operators import training as tr
 from lathe.plans.preparation import KEY, LABELS, RAW_FEATURES, unique_rows
@@ -50,8 +52,6 @@ def log_search(
     results: list[tr.TrialResult],
 ) -> str:
     """Append one study run and its trial runs to the tracking store."""
-    import uuid
-
     exp = experiment_id(model_name)
     study_id = uuid.uuid4().hex
     start = min(r.start for r in results)
@@ -153,26 +153,29 @@ def hyperparameter_search(spark: SparkSession, tables: str) -> DataFrame:
     return _trial_frame(spark, results, best)
 
 
+def search_families(
+    data: tr.PreparedData, families: Sequence[tr.Family], ws: Workspace, n_trials: int = 10
+) -> list[tuple[tr.Family, list[tr.TrialResult]]]:
+    """Every family with its trials; the families are searched at the same time."""
+
+    def search(family: tr.Family) -> tuple[tr.Family, list[tr.TrialResult]]:
+        points = tr.draw(family.grid, n_trials, SEARCH_SEED)
+        return family, tr.run_trials(data, family, points, save_root=ws.path("models", family.name))
+
+    # Boosted trees are long chains of small jobs, which leave room for the forests.
+    with ThreadPoolExecutor(len(families)) as pool:
+        return list(pool.map(search, families))
+
+
 def train_model_families(spark: SparkSession, tables: str) -> DataFrame:
     """One ten-trial search per family under a shared batch id; each family's best."""
-    import uuid
-
     ws = Workspace.create(spark, "families")
     store = RegistryStore(spark, ws)
     splits = account_splits(spark, tables)
     data = tr.prepare_accounts(splits, "target")
     batch_id = uuid.uuid4().hex
-    families = (tr.RANDOM_FOREST, tr.GRADIENT_BOOSTED, tr.LINEAR)
-
-    def search(family: tr.Family) -> list[tr.TrialResult]:
-        points = tr.draw(family.grid, 10, SEARCH_SEED)
-        return tr.run_trials(data, family, points, save_root=ws.path("models", family.name))
-
-    # Boosted trees are long chains of small jobs, which leave room for the forests.
-    with ThreadPoolExecutor(len(families)) as pool:
-        searched = list(pool.map(search, families))
     rows = []
-    for family, results in zip(families, searched):
+    for family, results in search_families(data, (tr.RANDOM_FOREST, tr.GRADIENT_BOOSTED, tr.LINEAR), ws):
         best = tr.best_trial(results, "rmse")
         log_search(store, "account_spend", family, batch_id, results)
         rows.append((batch_id, family.name, len(results), best.trial_number, best.metrics["rmse"], best.run_id))
@@ -254,6 +257,38 @@ def train_multiclass_classifier(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def multiclass_f1(pred: DataFrame) -> float:
-    return macro_f1(pred, "label", "prediction").first()["macro_f1"]
+def classification_training_run(spark: SparkSession, tables: str, n_trials: int = 10) -> DataFrame:
+    """Search two classifier families for churn, then test, register and promote the most accurate.
 
+    One row per trial with its validation scores.  The winner's row also has its
+    test scores, its registry version and whether it was promoted.
+    """
+    ws = Workspace.create(spark, "classifiers")
+    store = RegistryStore(spark, ws)
+    splits = account_splits(spark, tables)
+    data = tr.prepare_accounts(splits, "churned")
+    batch_id = uuid.uuid4().hex
+    searched = search_families(data, (tr.FOREST_CLASSIFIER, tr.LOGISTIC_CLASSIFIER), ws, n_trials)
+    for family, results in searched:
+        log_search(store, "account_churn", family, batch_id, results)
+    trials = [(family.name, r) for family, results in searched for r in results]
+    _, winner = min(trials, key=lambda t: (-t[1].metrics["accuracy"], t[0], t[1].trial_number))
+
+    scored = tr.load_model(winner.path).transform(splits["test"])
+    test = tr.classification_scores(scored.withColumn("label", F.col("churned").cast("double")))
+    for metric in ("accuracy", "f1"):
+        store.log_metric(winner.run_id, f"test_{metric}", test[metric])
+    version = store.register("account_churn", winner.run_id, "accuracy", test["accuracy"])
+    promoted = bool(store.decide().first()["promoted"])
+    outcome = (True, test["accuracy"], test["f1"], version, promoted)
+    return spark.createDataFrame(
+        [
+            (batch_id, name, r.trial_number, r.run_id, r.params.get("n_estimators"), r.params.get("max_depth"),
+             r.params.get("reg_param"), r.metrics["accuracy"], r.metrics["f1"],
+             *(outcome if r is winner else (False, None, None, None, None)))
+            for name, r in trials
+        ],
+        "batch_id string, model_family string, trial_number int, run_id string, n_estimators int, "
+        "max_depth int, reg_param double, accuracy double, f1 double, is_winner boolean, "
+        "test_accuracy double, test_f1 double, version int, promoted boolean",
+    )

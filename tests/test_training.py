@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lathe.functions.metrics import macro_f1, regression_metrics
 from lathe.operators import training as tr
 from lathe.plans import training as trn
+from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +141,34 @@ def test_trials_sharing_a_fit_reload_with_their_own_scores(spark, prepared, tmp_
         assert model.stages[-1].getNumTrees == result.params["n_estimators"]
         scored = model.transform(splits["val"].withColumn("label", F.col("target")))
         assert tr.regression_scores(scored)["rmse"] == pytest.approx(result.metrics["rmse"])
+
+
+def test_classifier_search_registers_the_most_accurate(spark):
+    rows = trn.classification_training_run(spark, data_dir("sf0.001"), n_trials=2).collect()
+    assert sorted((r["model_family"], r["trial_number"]) for r in rows) == [
+        ("forest_clf", 0), ("forest_clf", 1), ("logit_clf", 0), ("logit_clf", 1)
+    ]
+    (winner,) = [r for r in rows if r["is_winner"]]
+    assert winner["accuracy"] == max(r["accuracy"] for r in rows)
+    assert (winner["version"], winner["promoted"]) == (1, True)
+    assert 0 <= winner["test_f1"] <= 1
+
+
+def test_champion_answers_baseline_traffic(spark):
+    from lathe.plans.lifecycle import Lifecycle
+    from lathe.workspace import Workspace
+
+    life = Lifecycle(spark, Workspace.create(spark, "baseline_traffic"))
+    life.training_run("parquet", f"{data_dir('sf0.001')}/accounts.parquet", n_trials=1)
+    sent = life.send_baseline_traffic().collect()
+    assert sorted(r["position"] for r in sent) == list(range(10))
+    assert len({r["request_id"] for r in sent}) == 1
+    val = spark.table(life.split_tables["val"])
+    expected = {r["account_id"]: r["prediction"] for r in tr.load_model(life.champion()[1]).transform(val).collect()}
+    assert {r["account_id"]: r["prediction"] for r in sent} == pytest.approx(
+        {r["account_id"]: expected[r["account_id"]] for r in sent}
+    )
+    (profile,) = spark.table(life.ws.table("payload_profile_daily")).collect()
+    assert profile["n_requests"] == 1
+    assert life.deploy() == "account_spend-1"
+    assert spark.table(life.ws.table("served_entities")).count() == 1
