@@ -32,7 +32,7 @@ from lathe.workspace import cut_lineage
 # The first prediction of a response, if it is a number.
 FIRST_PREDICTION = f"""
 CASE WHEN schema_of_variant(try_variant_get(try_parse_json(response), '$.predictions[0]', 'variant'))
-          RLIKE '{NUMERIC_VARIANT}'
+          RLIKE r'{NUMERIC_VARIANT}'
      THEN try_variant_get(try_parse_json(response), '$.predictions[0]', 'double') END
 """
 
