@@ -238,6 +238,23 @@ def test_licence_notices_are_named(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, f) for i, (_, f) in notices.items()}
 
 
+def test_reserved_rights_and_unlisted_licences_are_reported(spark):
+    rng = random.Random(2)
+    notices = {
+        1: ("All rights reserved.", "Reserved"),
+        2: ("Copyright (c) 2020 Example Press. All rights reserved.", "Reserved"),
+        3: ("Tous droits réservés.", "Reserved"),
+        4: ("Released under the Artistic License.", "unknown"),
+        5: ("Distributed under the Open Software Licence 3.0.", "unknown"),
+        6: ("Licensed under the Example Company Licence.", "unknown"),
+    }
+    rows = [(i, f"{prose(rng, 40)}\n{notices[i][0]}" if i in notices else prose(rng, 40)) for i in range(60)]
+    rows += [(100, "He lost his driving license."), (101, "All rooms were reserved.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.find_licences(docs, licences.train(docs)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, f) for i, (_, f) in notices.items()}
+
+
 def test_packed_pieces_rebuild_every_text_and_never_conflict(docs, nothing):
     packed = packing.pack_documents(docs, capacity=500).toPandas()
     texts = {r.doc_id: r for r in docs.collect()}
