@@ -11,7 +11,8 @@ a key with its benchmark item.  Pairs that do are verified by edit distance.
 Windows have the size of the items sought: items are sorted into length
 classes, each a quarter longer than the last.  A window is only walked if enough
 of its neighbouring word pairs occur in items of that class, which every passage
-within the allowed edits fulfils.
+within the allowed edits fulfils.  All such windows are walked, since the walks
+fall into step best from the item's true start, and that may be any of them.
 """
 
 from __future__ import annotations
@@ -105,27 +106,22 @@ def _benchmark_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _likely_windows(words: np.ndarray, row: np.ndarray, hits: np.ndarray, size: int) -> np.ndarray:
-    """Starts of windows with enough known word pairs: the best in every half window."""
+def _likely_windows(words: np.ndarray, hits: np.ndarray, size: int) -> np.ndarray:
+    """Starts of all windows with enough known word pairs."""
     longest = int(size * _GROWTH)
     needed = max(1, size - 1 - 2 * int(EDIT_SHARE * longest))
     sums = np.concatenate([[0], np.cumsum(hits)])
     # A window may hang over the end of its text, as after lost words.
     ends = np.minimum(np.arange(len(words)) + size - 1, len(hits))
     counts = sums[ends] - sums[np.minimum(np.arange(len(words)), len(hits))]
-    starts = np.flatnonzero(counts >= needed)
-    if not len(starts):
-        return starts
-    block = starts // max(size // 2, 1)
-    order = np.lexsort((starts, -counts[starts], block, row[starts]))
-    starts, block = starts[order], block[order]
-    best = np.ones(len(starts), bool)
-    best[1:] = (block[1:] != block[:-1]) | (row[starts[1:]] != row[starts[:-1]])
-    return starts[best]
+    return np.flatnonzero(counts >= needed)
 
 
-def _windows(docs: DataFrame, pairs, classes: list[int]) -> DataFrame:
-    """Likely windows of all texts with lookup keys and the words around them."""
+def _windows(docs: DataFrame, pairs, known, classes: list[int]) -> DataFrame:
+    """Places of all texts where likely windows share ``known`` lookup keys, and the words around.
+
+    The windows that start in the same half window make one place together.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,22 +137,35 @@ def _windows(docs: DataFrame, pairs, classes: list[int]) -> DataFrame:
                 for number in classes:
                     size = class_size(number)
                     hits = contains(pairs.value, _pair_keys(words, number)) & within
-                    at = _likely_windows(words, row, hits, size)
+                    at = _likely_windows(words, hits, size)
                     if not len(at):
                         continue
-                    margin = int(size * _GROWTH * (1 + EDIT_SHARE)) + 2
-                    first = np.searchsorted(starts, offsets)[row[at]]
+                    keys = walk_keys(words, at, size)
+                    shared = contains(known.value, keys.ravel()).reshape(keys.shape)
+                    if not shared.any():
+                        continue
+                    half = size // 2
+                    first = np.searchsorted(starts, offsets)[row]
+                    block = first + (np.arange(len(words)) - first) // half * half
+                    # The keys by place, and of each place the window with most of them.
+                    own = np.nonzero(shared.T)[0]
+                    keys = keys.T[shared.T].view(np.int64)
+                    places, begins = np.unique(block[at[own]], return_index=True)
+                    order = np.lexsort((-shared.sum(axis=0), block[at]))
+                    order = order[shared.any(axis=0)[order]]
+                    at = at[order[np.unique(block[at[order]], return_index=True)[1]]]
+                    first = first[at]
+                    margin = half + int(size * _GROWTH * (1 + EDIT_SHARE)) + 2
                     around = [
-                        words[max(a - size // 2, f) : min(a + margin, b)].tobytes()
-                        for a, f, b in zip(at, first, ends[at])
+                        words[max(a - half, f) : min(a + margin, b)].tobytes()
+                        for a, f, b in zip(places, first, ends[at])
                     ]
-                    keys = walk_keys(words, at, size).T.ravel().view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch["doc_id"].take(pa.array(base + row[at])),
                             pa.array(at - first),
                             pa.array(around, pa.binary()),
-                            pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * REPETITIONS, pa.array(keys)),
+                            pa.ListArray.from_arrays(np.append(begins, len(keys)).astype(np.int32), pa.array(keys)),
                         ],
                         ["doc_id", "word", "around", "keys"],
                     )
@@ -207,7 +216,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = cut_lineage(_benchmark_items(benchmark))
     classes = sorted(r[0] for r in items.select("class").distinct().collect())
     pairs = broadcast_keys(items.select(F.explode("pairs").alias("key")), F.col("key"))
-    windows = cut_lineage(_windows(docs, pairs, classes))
+    known = broadcast_keys(items.select(F.explode("keys").alias("key")), F.col("key"))
+    windows = cut_lineage(_windows(docs, pairs, known, classes))
     # Equal stretches are looked up and verified once, however many documents share them.
     stretches = windows.groupBy("around", "keys").agg(F.min("doc_id").alias("_any")).select("around", F.explode("keys").alias("key"))
     candidates = (

@@ -223,6 +223,20 @@ def test_leaked_items_are_found_with_a_few_words_edited(spark, nothing):
     assert decontamination.find_leaks(nothing, benchmark).count() == 0
 
 
+def test_items_with_an_edit_near_their_start_are_found(spark):
+    rng = random.Random(12)
+    items = [re.sub("[.,]", "", prose(rng, 59)) for _ in range(60)]
+    texts = []
+    for item in items:
+        words = item.split(" ")
+        words[10] = "changed"
+        texts.append(" ".join([prose(rng, 50), *words, prose(rng, 50)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, i, 1) for i in range(60)}
+
+
 def test_licence_notices_are_named(spark):
     rng = random.Random(2)
     notices = {
