@@ -13,6 +13,8 @@ classes, each a quarter longer than the last.  A window is only walked if enough
 of its neighbouring word pairs occur in items of that class, which every passage
 within the allowed edits fulfils.  All such windows are walked, since the walks
 fall into step best from the item's true start, and that may be any of them.
+
+Short items are looked up as they are, among whole lines and sentences.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ MIN_WORDS = 8
 REPETITIONS = 20
 SAMPLES = 3
 _GROWTH = 1.25
+#: The class of items under ``MIN_WORDS`` words.
+_SHORT = -1
 
 
 def length_class(words: int) -> int:
@@ -79,7 +83,18 @@ def _benchmark_items(benchmark: DataFrame) -> DataFrame:
                 starts, _ = text.find_words(codes, offsets)
                 words, where = text.hash_spans(codes, starts), np.searchsorted(starts, offsets)
                 for i, (a, b) in enumerate(zip(where, where[1:])):
-                    if b - a >= MIN_WORDS:
+                    if 0 < b - a < MIN_WORDS:
+                        key = text.Runs(words[a:b]).of(np.array([0]), np.array([b - a]))
+                        found.append(
+                            {
+                                "item_id": batch["item_id"][base + i].as_py(),
+                                "class": _SHORT,
+                                "item": words[a:b].tobytes(),
+                                "keys": key.view(np.int64),
+                                "pairs": [],
+                            }
+                        )
+                    elif b > a:
                         number = length_class(b - a)
                         found.append(
                             {
@@ -117,6 +132,20 @@ def _likely_windows(words: np.ndarray, hits: np.ndarray, size: int) -> np.ndarra
     return np.flatnonzero(counts >= needed)
 
 
+def _short_sentences(data: np.ndarray, codes: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> tuple:
+    """First word and the word after the last of all runs of whole sentences under ``MIN_WORDS`` words."""
+    stops = np.isin(data, np.frombuffer(b".!?", np.uint8))
+    stops[:-1] &= codes[1:] == 0  # not the points within numbers and addresses
+    row, _, first, last = text.segments(starts, offsets, np.flatnonzero(stops | (data == ord("\n"))))
+    begins, ends = [], []
+    for more in range(min(MIN_WORDS - 1, len(row))):
+        begin, end = first[: len(row) - more], last[more:]
+        short = (row[: len(row) - more] == row[more:]) & (end - begin < MIN_WORDS)
+        begins.append(begin[short])
+        ends.append(end[short])
+    return np.concatenate(begins), np.concatenate(ends)
+
+
 def _windows(docs: DataFrame, pairs, known, classes: list[int]) -> DataFrame:
     """Places of all texts where likely windows share ``known`` lookup keys, and the words around.
 
@@ -128,13 +157,27 @@ def _windows(docs: DataFrame, pairs, known, classes: list[int]) -> DataFrame:
             for base, data, offsets in text.slices(batch["text"]):
                 codes = text.bare_words()[data]
                 starts, _ = text.find_words(codes, offsets)
-                if len(starts) < 2:
+                if not len(starts):
                     continue
                 words = text.hash_spans(codes, starts)
                 row = np.searchsorted(offsets, starts, "right") - 1
                 ends = np.searchsorted(starts, offsets)[row + 1]
                 within = row[1:] == row[:-1]
-                for number in classes:
+                if _SHORT in classes:
+                    begin, end = _short_sentences(data, codes, starts, offsets)
+                    keys = text.Runs(words).of(begin, end)
+                    hit = contains(known.value, keys)
+                    begin, end, keys = begin[hit], end[hit], keys[hit].view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch["doc_id"].take(pa.array(base + row[begin])),
+                            pa.array(begin - np.searchsorted(starts, offsets)[row[begin]]),
+                            pa.array([words[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()),
+                            pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32), pa.array(keys)),
+                        ],
+                        ["doc_id", "word", "around", "keys"],
+                    )
+                for number in (c for c in classes if c != _SHORT):
                     size = class_size(number)
                     hits = contains(pairs.value, _pair_keys(words, number)) & within
                     at = _likely_windows(words, hits, size)
@@ -210,8 +253,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are compared without case and punctuation.  A document holds an item if
     some stretch of its words becomes the item by edits to at most a fifth of the
     item's words; ``edits`` is their number and ``word`` is about where it starts.
-    Items under 8 words are too common to tell a leak and never match, nor do NULL
-    and empty texts.  Equal items are each reported; equal documents too.
+    Items under 8 words are often part of clean texts, so they only match unedited
+    and as whole lines or sentences.  NULL and empty texts never match.  Equal items are each reported; equal documents too.
     """
     items = cut_lineage(_benchmark_items(benchmark))
     classes = sorted(r[0] for r in items.select("class").distinct().collect())

@@ -237,6 +237,15 @@ def test_items_with_an_edit_near_their_start_are_found(spark):
     assert found == {(i, i, 1) for i in range(60)}
 
 
+def test_short_items_are_found_as_whole_lines_or_sentences(spark):
+    items = ["Who wrote it?", "True or false? Cats bark.", "Yes"]
+    texts = ["Some text. Who wrote it? More.", "a\ntrue or false\ncats bark\nb", "Ask who wrote it today.", "yes", "Yes it is. www.yes.org"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 0, 0, 2), (1, 1, 0, 1), (3, 2, 0, 0)}
+
+
 def test_licence_notices_are_named(spark):
     rng = random.Random(2)
     notices = {
