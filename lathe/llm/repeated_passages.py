@@ -4,6 +4,10 @@ Every run of sentences that reaches ``span_words`` words is hashed, one run from
 each sentence.  Where a run comes more than once in the corpus, its earliest
 place stays and its sentences go everywhere else.
 
+Long sentences are divided at places that depend only on the words nearby, so
+copies are divided alike, whatever stands around them.  Any ``PIECE_WORDS``
+words in a row hold a division or an end, hence any 50 words whole runs.
+
 A first pass learns which runs repeat at all; the second writes out only those,
 so what is joined grows with the repeated text rather than with the corpus.
 """
@@ -26,6 +30,19 @@ from lathe.workspace import cut_lineage
 SENTENCE_ENDS = np.frombuffer(b".!?;:,\n", np.uint8)
 SPAN_WORDS = 20
 MIN_SENTENCES = 2
+PIECE_WORDS = 10
+
+
+def _divisions(hashes: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """The words after which long sentences are divided.
+
+    It is the word of least hash in every ``PIECE_WORDS`` words of one sentence.
+    """
+    if len(hashes) < PIECE_WORDS:
+        return np.zeros(0, np.int64)
+    whole = np.flatnonzero(sentence[PIECE_WORDS - 1 :] == sentence[: 1 - PIECE_WORDS])
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, PIECE_WORDS)
+    return np.unique(whole + windows[whole].argmin(axis=1))
 
 
 def _runs(texts: pa.Array, span_words: int) -> Iterator[tuple]:
@@ -33,7 +50,11 @@ def _runs(texts: pa.Array, span_words: int) -> Iterator[tuple]:
     for base, data, offsets in text.slices(texts):
         codes = text.bare_words()[data]
         starts, ends = text.find_words(codes, offsets)
+        words = text.hash_spans(codes, starts)
         breaks = np.flatnonzero(np.isin(data, SENTENCE_ENDS))
+        # Texts end sentences too, so they count as breaks here.
+        sentence = np.searchsorted(breaks, starts) + np.searchsorted(offsets, starts, "right")
+        breaks = np.union1d(breaks, ends[_divisions(words, sentence)])
         row, _, first, last = text.segments(starts, offsets, breaks)
         if not len(row):
             continue
@@ -42,7 +63,7 @@ def _runs(texts: pa.Array, span_words: int) -> Iterator[tuple]:
         inside = final < len(row)
         inside[inside] = row[final[inside]] == row[inside]
         begin, final = first[inside], last[final[inside]]
-        hashes = text.Runs(text.hash_spans(codes, starts)).of(begin, final)
+        hashes = text.Runs(words).of(begin, final)
         # Characters, not bytes: bytes that continue a character don't count.
         characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         origin = characters[offsets[row[inside]]]

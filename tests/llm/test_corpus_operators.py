@@ -180,6 +180,20 @@ def test_repeated_passages_go_from_all_but_the_first_document(spark, nothing):
     assert repeated_passages.drop_repeated_passages(nothing).count() == 0
 
 
+def test_passages_without_punctuation_are_found_inside_other_text(spark):
+    rng = random.Random(9)
+    plain = lambda n: re.sub("[.,]", "", prose(rng, n))
+    passages = [plain(51) for _ in range(20)]
+    texts = [f"{plain(30)} {p} {plain(30)}" for p in passages * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.repeated_passages(docs).collect()}
+    assert found.keys() == set(range(20, 40))
+    for i, r in found.items():
+        parts = [texts[i][start:end] for start, end in r.passages]
+        assert all(part in passages[i - 20] for part in parts)
+        assert sum(map(len, parts)) > len(passages[i - 20]) / 2
+
+
 def test_lines_go_that_repeat_an_earlier_one_or_nearly_do(docs, nothing):
     def near(a, b):
         same = lambda x, y: next((i for i, (v, w) in enumerate(zip(x, y)) if v != w), min(len(x), len(y)))
