@@ -5,6 +5,8 @@ left out of each, at the same place.  So every line is put under the hashes of
 all its variants with one word left out, equal variants meet, and each line is
 checked against the earliest line that it met.
 
+Short lines are compared as a whole only: one word is too much of them.
+
 Few lines have a neighbour at all, and those that have one agree with it outside
 one quarter of their words.  A first pass finds the lines for which that is so
 of some other line, and only those are expanded into variants.
@@ -30,8 +32,8 @@ OCCURRENCE, WHOLE = -2, -1
 _PLACE = ["doc_id", "row_id", "line"]
 
 
-def _lines(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple]:
-    """Per slice: the bytes, word starts and ends, line table and hashes of its lines.
+def _lines(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Per slice: the bytes, word starts and ends, line table and hashes of its lines with words.
 
     The line table has doc_id, row_id, line number, first word and end, in that
     order of precedence, so the first of equal lines is also the earliest.
@@ -43,7 +45,6 @@ def _lines(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple]:
         starts, ends = text.find_words(codes, offsets)
         row, line, first, last = text.segments(starts, offsets, np.flatnonzero(data == ord("\n")))
         table = np.stack([ids[base + row], rows[base + row], line, first, last])
-        table = table[:, last - first >= min_words]
         table = table[:, np.lexsort(table[2::-1])]
         yield data, starts, ends, table, text.Runs(text.hash_spans(codes, starts))
 
@@ -78,7 +79,8 @@ def _shared_outlines(docs: DataFrame, min_words: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, table, runs in _lines(batch, min_words):
+            for _, _, _, table, runs in _lines(batch):
+                table = table[:, table[4] - table[3] >= min_words]
                 hashes, at = np.unique(runs.of(table[3], table[4]), return_index=True)
                 keys = _outlines(runs, table[3, at], table[4, at])
                 yield pa.RecordBatch.from_arrays(
@@ -116,10 +118,11 @@ def _expand(docs: DataFrame, min_words: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data, starts, ends, table, runs in _lines(batch, min_words):
+            for data, starts, ends, table, runs in _lines(batch):
                 hashes = runs.of(table[3], table[4])
                 yield rows(table, hashes, hashes, np.full(len(hashes), OCCURRENCE), None)
                 _, at = np.unique(hashes, return_index=True)
+                at = at[table[4, at] - table[3, at] >= min_words]
                 at = at[contains(shared.value, _outlines(runs, table[3, at], table[4, at])).any(axis=0)]
                 table, hashes = table[:, at], hashes[at]
                 raw = data.tobytes()
@@ -187,7 +190,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     Lines end at ``\\n``.  They are compared by their words, A-Z lower-cased.  A
     line goes if an earlier line, by ``doc_id`` (NULL first) and then by place in
     the text, has the same words or is one word edit away.  Lines under
-    ``min_words`` words always stay.  A text that loses every line is empty; NULL
+    ``min_words`` words go only for the same words, and lines without words stay.  A text that loses every line is empty; NULL
     stays NULL.  Rows equal in ``doc_id`` and text count as one document, so
     neither loses its lines to the other.
     """

@@ -205,10 +205,10 @@ def test_lines_go_that_repeat_an_earlier_one_or_nearly_do(docs, nothing):
         lines = []
         for line in (r.text or "").split("\n"):
             words = WORD.findall(line.lower() if line.isascii() else line)
-            if len(words) < 5 or not any(near(words, e) for e in earlier):
+            alike = near if len(words) >= 5 else lambda a, b: a == b
+            if not words or not any(alike(words, e) for e in earlier if (len(e) >= 5) == (len(words) >= 5)):
                 lines.append(line)
-            if len(words) >= 5:
-                earlier.append(words)
+            earlier.append(words)
         expected[r.doc_id] = None if r.text is None else "\n".join(lines)
     cleaned = line_dedup.drop_repeated_lines(docs)
     assert cleaned.columns == docs.columns
@@ -216,6 +216,13 @@ def test_lines_go_that_repeat_an_earlier_one_or_nearly_do(docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    texts = ["All rights reserved.\none\n\ntwo words", "all rights reserved.\nAll rights granted.\n\nOne", "two words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert left == {0: texts[0], 1: "All rights granted.\n", 2: ""}
+
+
 def test_leaked_items_are_found_with_a_few_words_edited(spark, nothing):
     rng = random.Random(11)
     items = [prose(rng, rng.randint(15, 70)) for _ in range(30)]
