@@ -79,8 +79,15 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's pieces and the training sequence that each is packed into."""
-    return packing.pack_documents(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Every document's pieces and the training sequence that each is packed into.
+
+    Near duplicates never share a sequence.
+    """
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    groups = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("_group_id"))
+    # Documents without an id have no group of their own; their exact copies still conflict.
+    cluster = F.coalesce("_group_id", F.xxhash64("text"))
+    return packing.pack_documents(docs.join(groups, "doc_id", "left"), cluster=cluster)
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lathe.llm import (
     decontamination,
+    jobs,
     licences,
     line_dedup,
     packing,
@@ -314,6 +315,14 @@ def test_packed_pieces_rebuild_every_text_and_never_conflict(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    text = prose(random.Random(6), 400)
+    rows = [(0, text, "a"), (1, f"{text} more", "b"), (None, "no id", "c")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = jobs.packed_documents(spark, str(tmp_path)).collect()
+    assert len(packed) == 3 and len({r.bin for r in packed if r.doc_id is not None}) == 2
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 5, 4, 3], [1, 2, 1, 3], [None] * 4, 10) == [0, 1, 1, 0]
 
