@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from lathe.llm import (
     decontamination,
+    jaccard_join,
+    lexical_search,
     licences,
     line_dedup,
     packing,
+    phrases,
     quality_rules,
     repeated_passages,
     sharding,
@@ -48,11 +51,9 @@ def byte_balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's measurements, failed rules and the current policy's verdict."""
     judged = quality_rules.ledger(spark.read.parquet(f"{tables}/documents.parquet"))
-    return judged.select(
-        "*",
-        (~quality_rules.passes("base")).alias("base_failed"),
-        quality_rules.passes().alias("kept"),
-    )
+    judged = judged.withColumns({"base_failed": ~quality_rules.passes("base"), "kept": quality_rules.passes()})
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def section_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,3 +101,20 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language."""
+    return phrases.mine_collocations(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def benchmark_rankings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(
+        spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet")
+    )
+
+
+def overlapping_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.link_documents(spark.read.parquet(f"{tables}/documents.parquet"))

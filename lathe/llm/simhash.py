@@ -58,6 +58,7 @@ def simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
         at = np.concatenate([[0], np.cumsum(sizes + 1)])
         joined = np.full(at[-1], ord(" "), np.uint8)
         joined[np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)), sizes)] = codes[codes != 0]
+        joined[joined == text.NUL_CODE] = 0
         raw = joined.tobytes()
         word_at = np.searchsorted(starts, offsets)
         for i, (first, last) in enumerate(zip(word_at[:-1].tolist(), word_at[1:].tolist())):

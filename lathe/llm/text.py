@@ -17,19 +17,28 @@ SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so powers of it can be undone modulo 2**64
 
 
-def plain_words() -> np.ndarray:
-    """Byte codes where words are runs without white space; A-Z become a-z."""
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
+#: Stands for the character NUL in codes, where 0 means "between words"; UTF-8 never has it.
+NUL_CODE = 255
+
+
+def word_codes(separators: bytes) -> np.ndarray:
+    """Byte codes where words are runs without ``separators``; A-Z become a-z."""
     codes = np.arange(256, dtype=np.uint8)
     codes[65:91] += 32
-    codes[[9, 10, 11, 12, 13, 32]] = 0
+    codes[0] = NUL_CODE
+    codes[list(separators)] = 0
     return codes
 
 
+def plain_words() -> np.ndarray:
+    """Byte codes where words are runs without white space."""
+    return word_codes(WHITE_SPACE)
+
+
 def bare_words() -> np.ndarray:
-    """As :func:`plain_words`, and ASCII punctuation separates words too."""
-    codes = plain_words()
-    codes[[i for i in range(128) if not chr(i).isalnum()]] = 0
-    return codes
+    """Byte codes where words are runs of ASCII letters, digits and all other characters beyond ASCII."""
+    return word_codes(bytes(i for i in range(128) if not chr(i).isalnum()))
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -149,3 +158,24 @@ def segments(
     first = np.concatenate([[0], changes])
     number = passed[first] - np.searchsorted(breaks, offsets[row[first]])
     return row[first], number, first, np.append(changes, len(starts))
+
+
+def join_words(
+    codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, count: np.ndarray
+) -> pa.Array:
+    """Strings of ``count`` neighbouring words from each ``first``, one space between them."""
+    owner, word = spread(first, count)
+    sizes = ends[word] - starts[word]
+    at = np.concatenate([[0], np.cumsum(sizes + 1)])
+    joined = np.full(at[-1], ord(" "), np.uint8)
+    own, source = spread(starts[word], sizes)
+    joined[source - starts[word][own] + at[own]] = codes[source]
+    joined[joined == NUL_CODE] = 0
+    # The space after a string's last word lies between its end and the next string.
+    begins = at[np.concatenate([[0], np.cumsum(count)])]
+    keep = np.ones(len(joined), bool)
+    keep[begins[1:] - 1] = False
+    offsets = begins - np.arange(len(begins))
+    return pa.LargeStringArray.from_buffers(
+        len(first), pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(joined[keep].tobytes())
+    ).cast(pa.string())
