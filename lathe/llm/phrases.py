@@ -153,14 +153,15 @@ class Trie:
     """Phrases by language as a double array over words.
 
     From ``state``, the word with number ``c`` leads to ``base[state] + c`` if
-    ``check`` has ``state`` there.  ``keys`` names the phrase that ends in a state.
+    ``check`` has ``state`` there.  ``phrase`` numbers the phrase that ends in a state,
+    from 1; it is 0 where none does.
     """
 
     vocabulary: np.ndarray
     roots: dict[str, int]
     base: np.ndarray
     check: np.ndarray
-    keys: np.ndarray
+    phrase: np.ndarray
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The numbers of words by their hashes, from 1; 0 for unknown ones."""
@@ -173,7 +174,7 @@ class Trie:
         return np.where((numbers > 0) & (self.check[to] == states), to, -1)
 
 
-def build_trie(langs: pa.Array, phrases: pa.Array, keys: np.ndarray) -> Trie:
+def build_trie(langs: pa.Array, phrases: pa.Array) -> Trie:
     """A trie of distinct phrases, words in them separated by one space."""
     hashes, sizes = [], []
     for _, data, offsets in text.slices(phrases):
@@ -188,46 +189,48 @@ def build_trie(langs: pa.Array, phrases: pa.Array, keys: np.ndarray) -> Trie:
     parents = names.indices.to_numpy().astype(np.int64)  # for now the numbers of the roots
 
     width, roots = len(vocabulary) + 1, len(names.dictionary)
-    room = roots + 2 * width + 4 * len(words)
-    base, check = np.zeros(room + width, np.int64), np.full(room + width, -1, np.int64)
+    base, check = (np.full(roots + 3 * width + 2 * len(words), v, np.int32) for v in (0, -1))
     check[:roots] = -2  # the roots' own places
-    ends = np.full(room + width, 0, np.uint64)
     rng = np.random.default_rng(0)
     for level in range(int(sizes.max())):
         own = np.flatnonzero(sizes > level)
         branches, branch = np.unique(parents[own] * width + words[first[own] + level] + 1, return_inverse=True)
-        branches = np.stack(np.divmod(branches, width))
-        begins = np.flatnonzero(np.diff(branches[0], prepend=-1))
-        counts = np.diff(np.append(begins, branches.shape[1]))
-        places = np.zeros(branches.shape[1], np.int64)
+        state, number = np.divmod(branches, width)
+        begins = np.flatnonzero(np.diff(state, prepend=-1))
+        counts = np.diff(np.append(begins, len(state)))
+        places = np.zeros(len(state), np.int64)
         for i in np.argsort(-counts, kind="stable")[: int((counts > 1).sum())]:
-            children = branches[1, begins[i] : begins[i] + counts[i]]
-            while True:  # the table is less than half full, so a fitting place is found soon
-                tried = rng.integers(0, room, 16)
+            children = number[begins[i] : begins[i] + counts[i]]
+            for _ in range(8):
+                tried = rng.integers(0, len(check) - width, 16)
                 free = (check[tried[:, None] + children] == -1).all(axis=1)
                 if free.any():
+                    at = tried[free.argmax()]
                     break
-            at = tried[free.argmax()]
-            base[branches[0, begins[i]]] = at
-            check[at + children] = branches[0, begins[i]]
+            else:  # too many children to fit in between
+                at = len(check) - children[0]
+                base, check = (np.append(t, np.full(width - children[0], v, np.int32)) for t, v in ((base, 0), (check, -1)))
+            base[state[begins[i]]] = at
+            check[at + children] = state[begins[i]]
             places[begins[i] : begins[i] + counts[i]] = at + children
         single = begins[counts == 1]
-        free = width + np.flatnonzero(check[width:] == -1)[: len(single)]
-        base[branches[0, single]] = free - branches[1, single]
-        check[free] = branches[0, single]
+        free = width + np.flatnonzero(check[width:-width] == -1)[: len(single)]
+        base[state[single]] = free - number[single]
+        check[free] = state[single]
         places[single] = free
         parents[own] = places[branch]
-    ends[parents] = keys
-    return Trie(vocabulary, {name: i for i, name in enumerate(names.dictionary.to_pylist())}, base, check, ends)
+    phrase = np.zeros(len(check), np.int32)
+    phrase[parents] = np.arange(1, len(phrases) + 1)
+    return Trie(vocabulary, {name: i for i, name in enumerate(names.dictionary.to_pylist())}, base, check, phrase)
 
 
-def _count_in_trie(docs: DataFrame, trie: Trie) -> DataFrame:
+def _count_in_trie(docs: DataFrame, trie: Trie, keys: np.ndarray) -> DataFrame:
     """``key`` and ``n`` for the phrases of a trie, from every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
+    shared = docs.sparkSession.sparkContext.broadcast((trie, keys))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
-        totals, reached = np.zeros(len(trie.check), np.int64), [np.zeros(0, np.int64)]
+        trie, keys = shared.value
+        totals = np.zeros(len(keys) + 1, np.int64)
         for batch in batches:
             names = batch["lang"].dictionary_encode()
             roots = np.array([trie.roots.get(name, -1) for name in names.dictionary.to_pylist()], np.int64)
@@ -239,16 +242,9 @@ def _count_in_trie(docs: DataFrame, trie: Trie) -> DataFrame:
                     go = (states >= 0) & (words.room[at] > level)
                     at = at[go]
                     states = trie.advance(states[go], numbers[at + level])
-                    if level:
-                        reached.append(states[states >= 0])
-                if sum(map(len, reached)) > len(totals):
-                    totals += np.bincount(np.concatenate(reached), minlength=len(totals))
-                    reached = [np.zeros(0, np.int64)]
-        totals += np.bincount(np.concatenate(reached), minlength=len(totals))
-        found = np.flatnonzero((totals > 0) & (trie.keys != 0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(trie.keys[found].view(np.int64)), pa.array(totals[found])], ["key", "n"]
-        )
+                    totals += np.bincount(trie.phrase[states[states >= 0]], minlength=len(totals))
+        found = np.flatnonzero(totals[1:])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[found]), pa.array(totals[found + 1])], ["key", "n"])
 
     return docs.mapInArrow(run, "key long, n long")
 
@@ -265,9 +261,8 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, trie_phrases: int
         own = candidates.where(F.pmod(F.xxhash64("key"), F.lit(tries)) == number).toArrow().combine_chunks()
         if not own.num_rows:
             continue
-        columns = [own[c].chunk(0) for c in ("lang", "phrase", "key")]
-        trie = build_trie(*columns[:2], columns[2].to_numpy().view(np.uint64))
-        part = _count_in_trie(docs, trie)
+        trie = build_trie(own["lang"].chunk(0), own["phrase"].chunk(0))
+        part = _count_in_trie(docs, trie, own["key"].to_numpy())
         counted = part if counted is None else counted.union(part)
     if counted is None:
         return candidates.select("lang", "phrase", F.lit(0).cast("long").alias("n"))
