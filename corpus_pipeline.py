@@ -6,13 +6,11 @@ it keeps, with the same columns; the last returns the sequences' contents.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.llm import decontamination, line_dedup, packing, quality_rules, simhash
-from lathe.workspace import shared_root
+from lathe.workspace import cut_lineage, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -50,11 +48,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to ``documents``; every stage's result is written to the shared folder."""
-    folder = f"{shared_root(spark)}/corpus/{uuid.uuid4().hex}"
+    """Apply all stages to ``documents``; a stage's files go once the next stage has read them."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, tables).write.parquet(path)
-        docs = spark.read.parquet(path)
+    kept = None
+    for _, stage in STAGES:
+        docs = cut_lineage(stage(spark, docs, tables))
+        if kept is not None:
+            release(kept)
+        kept = docs
     return docs

@@ -85,10 +85,12 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     Near duplicates never share a sequence.
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    groups = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("_group_id"))
+    groups = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("group_id"))
+    narrow = docs.select("doc_id", "source", F.char_length("text").alias("length"), F.xxhash64("text").alias("copies"))
     # Documents without an id have no group of their own; their exact copies still conflict.
-    cluster = F.coalesce("_group_id", F.xxhash64("text"))
-    return packing.pack_documents(docs.join(groups, "doc_id", "left"), cluster=cluster)
+    return packing.pack_documents(
+        narrow.join(groups, "doc_id", "left"), cluster=F.coalesce("group_id", "copies"), length=F.col("length")
+    )
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -206,14 +207,27 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     gone = cut_lineage(
         lines.join(decisions, "hash")
         .where(F.col("near").isNotNull() | (F.col("place") != F.col("kept")))
-        .groupBy(F.col("place.row_id").alias("_row_id"))
-        .agg(F.collect_set("place.line").alias("_gone"))
+        .groupBy("place.row_id")
+        .agg(F.collect_set("place.line").alias("gone"))
     )
     release(expanded)
-    left = F.array_join(
-        F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(F.col("_gone"), i)), "\n"
+    changed = broadcast_keys(gone, F.col("row_id"))
+
+    @F.pandas_udf("boolean")
+    def may_change(row_ids: pd.Series) -> pd.Series:
+        return pd.Series(contains(changed.value, row_ids.to_numpy().view(np.uint64)))
+
+    # Other columns travel in a struct, where no name clashes.  Only texts that lose a line
+    # meet the list of lines in a join, and neither side has a bounded size to broadcast.
+    whole = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _row_id().alias("row_id")
     )
-    cleaned = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text")
-    return docs.join(gone, _row_id() == F.col("_row_id"), "left").select(
-        *[cleaned if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    left = F.filter(F.split("doc.text", "\n", -1), lambda _, i: ~F.array_contains(F.col("gone"), i))
+    cleaned = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
+    edited = whole.where(may_change("row_id")).join(gone.hint("merge"), "row_id", "left")
+    return (
+        whole.where(~may_change("row_id"))
+        .select("doc")
+        .union(edited.select(F.col("doc").withField("text", cleaned).alias("doc")))
+        .select("doc.*")
     )

@@ -57,7 +57,11 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = CAPACITY, source: Column | None = None, cluster: Column | None = None
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    source: Column | None = None,
+    cluster: Column | None = None,
+    length: Column | None = None,
 ) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``bin`` of every piece of every text.
 
@@ -65,14 +69,15 @@ def pack_documents(
     piece; each also takes one place for the mark that ends it.  A text too long
     for a sequence is cut into full pieces and a rest.  NULL and empty texts make
     one piece of length 0.  ``source`` defaults to the column of that name and
-    ``cluster`` to a hash of the text, so that exact copies conflict.
+    ``cluster`` to a hash of the text, so that exact copies conflict.  With both
+    ``cluster`` and ``length`` given, the texts themselves are not needed.
 
     Equal rows are packed as separate documents.
     """
     source = F.col("source").cast("string") if source is None else source
     cluster = F.xxhash64("text") if cluster is None else cluster
     longest = capacity - 1
-    length = F.coalesce(F.char_length(F.col("text").cast("string")), F.lit(0))
+    length = F.coalesce(F.char_length(F.col("text").cast("string")) if length is None else length, F.lit(0))
     documents = docs.select(
         F.col("doc_id").cast("long"), length.alias("_length"), source.alias("_source"), cluster.alias("_cluster")
     )

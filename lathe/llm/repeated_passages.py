@@ -161,18 +161,18 @@ def drop_repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS) -> Dat
     What stood before and after a passage is kept as it was; a text may end up
     empty, and NULL stays NULL.
     """
-    found = repeated_passages(docs, span_words).select(F.col("row_id").alias("_row_id"), "passages").dropDuplicates(["_row_id"])
+    found = repeated_passages(docs, span_words).select("row_id", "passages").dropDuplicates(["row_id"])
     last = F.size("passages") - 1
     pieces = F.transform(
         F.sequence(F.lit(0), last + 1),
         lambda i: F.substring(
-            F.col("text"),
+            F.col("doc.text"),
             F.coalesce(F.get("passages", i - 1)["end"], F.lit(0)) + 1,
-            F.coalesce(F.get("passages", i)["start"], F.char_length("text"))
+            F.coalesce(F.get("passages", i)["start"], F.char_length("doc.text"))
             - F.coalesce(F.get("passages", i - 1)["end"], F.lit(0)),
         ),
     )
-    cleaned = F.when(F.col("passages").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias("text")
-    return docs.join(found, _row_id() == F.col("_row_id"), "left").select(
-        *[cleaned if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    )
+    cleaned = F.when(F.col("passages").isNull(), F.col("doc.text")).otherwise(F.array_join(pieces, ""))
+    # The documents' columns travel in a struct, where no name clashes.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _row_id().alias("row_id"))
+    return whole.join(found, "row_id", "left").select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")

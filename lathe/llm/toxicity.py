@@ -115,7 +115,8 @@ def train(
                 )
 
     examples = cut_lineage(
-        docs.join(chosen, docs["doc_id"] == chosen["_id"])
+        docs.select("doc_id", "text")
+        .join(chosen, F.col("doc_id") == F.col("_id"))
         .select(F.col("_id").cast("long").alias("doc_id"), F.col("toxic").cast("int"), F.lower(F.col("text").cast("string")).alias("text"))
         .mapInArrow(describe, "doc_id long, toxic int, features array<int>")
         .repartition(TRAINERS, "doc_id")

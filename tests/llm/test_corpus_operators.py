@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lathe.llm import (
     decontamination,
     jobs,
@@ -343,3 +344,28 @@ def test_toxicity_is_learnt_from_the_training_rows_alone(spark):
     held_out = [i for i in range(600) if zlib.crc32(str(i).encode()) % 5 == 0]
     assert np.mean([(scores[i] >= 0.5) == (i % 4 == 0) for i in held_out]) > 0.95
     assert len(scores) == 602 and scores[1000] == scores[1001] < 0.5
+
+
+def test_documents_may_have_columns_named_like_the_operators_own(spark, rows):
+    names = ["_gone", "gone", "doc", "_row_id", "row_id", "passages", "toxic", "_id", "_group_id", "length"]
+    frame = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, source string")
+    docs = frame.select("*", *[F.lit("x").alias(n) for n in names])
+    for operator in (line_dedup.drop_repeated_lines, repeated_passages.drop_repeated_passages):
+        cleaned = operator(docs)
+        assert cleaned.columns == docs.columns
+        assert cleaned.where(" and ".join(f"{n} = 'x'" for n in names)).count() == len(rows)
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert toxicity.score(docs, toxicity.train(docs, labels)).count() == len(rows)
+    assert packing.pack_documents(docs).select("doc_id").distinct().count() == len(rows)
+
+
+def test_pipeline_of_made_up_documents(spark, rows, tmp_path):
+    frame = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, source string")
+    items = spark.createDataFrame([(1, rows[5][1])], "item_id long, text string")
+    for name, kept in (("some", frame), ("none", frame.limit(0))):
+        kept.selectExpr("*", "'en' as lang", "length(text) as n_chars").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        items.write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()}
+    assert 4 in packed and 5 not in packed  # the leaked item
+    assert 0 in packed and 41 not in packed  # copies
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
