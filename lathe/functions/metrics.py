@@ -9,7 +9,7 @@ aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Metric:
+    """A metric's name, direction and task.
+
+    A metric of one's own also has ``column``: the aggregate of a label and a
+    prediction column that computes it.
+    """
+
     name: str
     higher_is_better: bool
     task: str
+    column: Callable[[Column, Column], Column] | None = None
 
 
 METRICS = {
@@ -34,6 +41,23 @@ METRICS = {
 _ALIASES = {"f1_score": "f1"}
 
 
+def add_metric(metric: Metric) -> None:
+    """Make a metric known to searches, thresholds and promotions in this Python process."""
+    known = METRICS.get(metric.name)
+    if metric.column is None or (known and known.column is None):
+        raise ValueError(f"metric {metric.name!r} needs an aggregate and a name that is not built in")
+    METRICS[metric.name] = metric
+
+
+def own_metrics(df: DataFrame, task: str, label: str, prediction: str) -> dict[str, float | None]:
+    """The values of all added metrics for a task, in one pass."""
+    own = [m for m in METRICS.values() if m.column and m.task == task]
+    if not own:
+        return {}
+    row = df.agg(*[m.column(F.col(label), F.col(prediction)).cast("double").alias(m.name) for m in own]).first()
+    return row.asDict()
+
+
 def get_metric(name: str) -> Metric:
     """The metric of that name; an unknown name is an error listing the known ones."""
     key = _ALIASES.get(name, name)

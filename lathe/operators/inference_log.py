@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.columns import (
@@ -319,22 +319,28 @@ def approx_requesters(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def drift_vs_baseline(parsed: DataFrame, baseline: DataFrame, floor: float = 1e-6) -> DataFrame:
-    """Per model and day: stability index and binned KS distance to a baseline.
+def drift_vs_validation(parsed: DataFrame, entities: DataFrame, validation: DataFrame) -> DataFrame:
+    """Per served model and day: stability index and binned KS distance to its validation predictions.
 
-    ``baseline`` holds the predictions to compare with (column ``prediction``), e.g. the
-    champion's predictions on its validation split; without any there are no rows.
+    ``validation`` has ``entity_name``, ``entity_version`` and ``prediction``.  Bin edges
+    are the exact deciles of what that version predicted when it was validated, so a
+    churn model is never held against a spend model.
     """
-    name = F.lit("prediction").alias("feature")
+
+    def version(name: str, number: str) -> Column:
+        return F.to_json(F.array(name, number)).alias("feature")
+
     value = F.col("prediction").cast("double").alias("value")
-    served = parsed.where(F.col("prediction").isNotNull())
+    served = attach_versions(parsed.where(F.col("prediction").isNotNull()), entities)
     drift = binned_drift(
-        served.select("model_id", utc_day("timestamp").alias("day"), name, value),
-        baseline.select(name, value),
-        ["model_id", "day"],
-        floor,
+        served.select("model_id", "model_name", "model_version", utc_day("timestamp").alias("day"),
+                      version("model_name", "model_version"), value),
+        validation.select(version("entity_name", "entity_version"), value),
+        ["model_id", "model_name", "model_version", "day"],
+    )
+    return drift.select(
+        "model_id", "model_name", "model_version", "day", F.col("n").alias("n_day"), "n_baseline", "psi", "ks"
     )
-    return drift.select("model_id", "day", F.col("n").alias("n_day"), "n_baseline", "psi", "ks")
 
 
 def champion_share(log: DataFrame, entities: DataFrame, alias_log: DataFrame) -> DataFrame:
@@ -416,6 +422,38 @@ def logged_records(log: DataFrame, fields: dict[str, str]) -> DataFrame:
     )
 
 
+def latest_served_features(log: DataFrame, truth: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
+    """The record last sent for each row of ``truth``, no later than its ``updated_at``.
+
+    ``fields`` names the record's features and their types.  A feature is NULL if it is
+    missing, null or of another JSON type: a quoted number is no number.  Of records sent
+    at the same time, the larger ``request_id`` and then the later position counts.  Rows
+    of which no record was sent in time are left out.
+    """
+
+    def read(record: Column, name: str, kind: str) -> Column:
+        value = F.try_variant_get(record, f"$.{name}", "variant")
+        if kind == "string":
+            return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", kind))
+        return F.when(json_number(value).isNotNull(), F.try_variant_get(value, "$", kind))
+
+    typed = {key: dict(truth.dtypes)[key]} | fields
+    sent = F.try_variant_get(parsed_json("request"), "$.dataframe_records", "array<variant>")
+    records = F.transform(sent, lambda r: F.struct(*[read(r, f, t).alias(f) for f, t in typed.items()]))
+    narrow = once_per_request(log.select("request_id", "request_time", records.alias("_records")))
+    rows = narrow.select("request_id", "request_time", F.posexplode("_records").alias("position", "_r")).select(
+        F.struct("request_time", "request_id", "position", *[f"_r.{f}" for f in fields]).alias("_sent"), f"_r.{key}"
+    )
+    known = truth.select(key, "updated_at")
+    last = (
+        rows.join(known, key)
+        .where(F.col("_sent.request_time") <= F.col("updated_at"))
+        .groupBy(key)
+        .agg(F.max("_sent").alias("_sent"))
+    )
+    return last.select(key, "_sent.request_id", "_sent.position", *[f"_sent.{f}" for f in fields])
+
+
 def live_accuracy(log: DataFrame, truth: DataFrame, key: str, label: str) -> DataFrame:
     """Per model and UTC day: how far served predictions were from what came true.
 

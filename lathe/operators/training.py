@@ -19,13 +19,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import SparkContext
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -43,9 +43,11 @@ from lathe.functions.metrics import (
     get_metric,
     macro_f1,
     metrics_long,
+    own_metrics,
     regression_metrics,
 )
-from lathe.operators.features import AccountFeaturizer, AccountFeaturizerModel
+from lathe.functions.columns import col_of
+from lathe.operators.features import AccountFeaturizer
 from lathe.workspace import cut_lineage
 
 # MLlib trees cannot be deeper than 30, which stands in for "unlimited".
@@ -100,7 +102,14 @@ def infer_task(df: DataFrame, label: str) -> str:
 
 
 def classification_metrics(df: DataFrame, label: str, prediction: str) -> tuple[str, DataFrame]:
-    """The F1 average that fits the classes seen, and one row with ``n, accuracy, f1``."""
+    """The F1 average that fits the classes seen, and one row with ``n, accuracy, f1``.
+
+    Text labels have no positive class, so their F1 is always macro.
+    """
+    if dict(df.dtypes)[label] == "string":
+        right = F.avg(F.col(label).eqNullSafe(F.col(prediction)).cast("double"))
+        f1 = macro_f1(df, label, prediction).first()["macro_f1"]
+        return "macro", df.agg(F.count(F.lit(1)).alias("n"), right.alias("accuracy"), F.lit(f1).alias("f1"))
     seen = df.select(F.explode(F.array(F.col(label).cast("double"), F.col(prediction).cast("double"))))
     average = "binary" if seen.distinct().limit(3).count() <= 2 else "macro"
     wide = binary_classification_metrics(df, label, prediction)
@@ -135,24 +144,37 @@ def metrics_for_task(df: DataFrame, label: str, prediction: str) -> DataFrame:
 
 @dataclass
 class PreparedData:
-    """Vectorised splits and the fitted stages that produced them."""
+    """Vectorised splits and the fitted stages that produced them.
+
+    ``classes`` are the label's values where the model learns their numbers instead.
+    """
 
     key: str
     label: str
-    featurizer: AccountFeaturizerModel | None
-    assembler: VectorAssembler
+    featurizer: Transformer | None
+    assembler: VectorAssembler | None
     splits: dict[str, DataFrame]
     input_columns: list[str]
+    classes: list[str] | None = None
+    label_type: str = "double"
 
     def stages(self) -> list:
         return [s for s in (self.featurizer, self.assembler) if s is not None]
 
     def pipeline(self, model) -> PipelineModel:
-        return PipelineModel(stages=[*self.stages(), model])
+        """Transform and model as one; its ``prediction`` has the label's own values."""
+        if self.classes is None:
+            return PipelineModel(stages=[*self.stages(), model])
+        model = model.copy().setPredictionCol("_class")
+        name = IndexToString(inputCol="_class", outputCol="_name", labels=self.classes)
+        typed = SQLTransformer(
+            statement=f"select * except (_class, _name), cast(_name as {self.label_type}) as prediction from __THIS__"
+        )
+        return PipelineModel(stages=[*self.stages(), model, name, typed])
 
 
 def _vectorise(
-    df: DataFrame, key: str, label: str, stages: list, fit_rows: bool = False
+    df: DataFrame, key: str, label: str | Column, stages: list, fit_rows: bool = False, columns: Sequence[str] = ("features",)
 ) -> DataFrame:
     """``key, label, features`` for every row; rows to fit on also need a label.
 
@@ -162,7 +184,7 @@ def _vectorise(
     out = df
     for s in stages:
         out = s.transform(out)
-    out = out.select(key, F.col(label).cast("double").alias("label"), "features")
+    out = out.select(key, col_of(label).cast("double").alias("label"), *columns)
     if fit_rows:
         out = out.where(F.col("label").isNotNull())
     return cut_lineage(out.repartition(key).sortWithinPartitions(key))
@@ -189,6 +211,59 @@ def prepare_accounts(
     return PreparedData(key, label, featurizer, assembler, vectors, inputs)
 
 
+def fit_transform(transform: Estimator, train: DataFrame) -> Transformer:
+    """Fit a transform on train; one that can't be fitted or applied is an error."""
+    if not callable(getattr(transform, "fit", None)):
+        raise AttributeError(f"{type(transform).__name__} can't be fitted: it has no method fit")
+    fitted = transform.fit(train)
+    if not callable(getattr(fitted, "transform", None)):
+        raise AttributeError(f"what {type(transform).__name__}.fit returned can't be applied: it has no method transform")
+    return fitted
+
+
+def label_classes(train: DataFrame, label: str) -> list[str] | None:
+    """The label's distinct values as text, or None if they already are the numbers from 0.
+
+    Classes are part of the model, so they reach the driver.
+    """
+    values = [r[0] for r in train.select(label).where(F.col(label).isNotNull()).distinct().collect()]
+    if all(isinstance(v, (int, float)) for v in values) and sorted(values) == list(range(len(values))):
+        return None
+    texts = train.select(F.col(label).cast("string").alias("c")).where("c is not null").distinct()
+    return [r["c"] for r in texts.orderBy("c").collect()]
+
+
+def prepare(
+    splits: dict[str, DataFrame],
+    label: str,
+    key: str,
+    fitted: Transformer | None,
+    features: Sequence[str],
+    task: str,
+    inputs: Sequence[str],
+    vectors: bool = True,
+) -> PreparedData:
+    """Apply a fitted transform to every split once and gather its features.
+
+    For classification the model learns the classes by their numbers; a class that
+    train lacks gets number -1, which no prediction equals.  Without ``vectors`` the
+    features stay columns, for models that read those.
+    """
+    classes = label_classes(splits["train"], label) if task == "classification" else None
+    value = F.col(label)
+    if classes is not None:
+        value = F.coalesce(F.array_position(F.array(*map(F.lit, classes)), value.cast("string")) - 1, F.lit(-1))
+        value = F.when(F.col(label).isNotNull(), value)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features") if vectors else None
+    stages = [s for s in (fitted, assembler) if s is not None]
+    columns = ("features",) if vectors else tuple(features)
+    prepared = {
+        name: _vectorise(df, key, value, stages, name == "train", columns) for name, df in splits.items()
+    }
+    label_type = dict(splits["train"].dtypes)[label]
+    return PreparedData(key, label, fitted, assembler, prepared, list(inputs), classes, label_type)
+
+
 def prepare_arrays(
     splits: dict[str, DataFrame], label: str, array_col: str, key: str
 ) -> PreparedData:
@@ -249,6 +324,8 @@ class Family:
     # The setting that says how many trees an ensemble has.  Fitting adds trees one
     # after the other, so one fit also gives every shorter ensemble.
     length: str | None = None
+    # Whether the estimator reads a feature vector, or the columns themselves.
+    vectors: bool = True
 
 
 # Deep trees grow level by level, one distributed pass per group of nodes.
@@ -360,19 +437,29 @@ def score(model, data: DataFrame) -> DataFrame:
 
 def regression_scores(pred: DataFrame) -> dict[str, float]:
     row = regression_metrics(pred, "label", "prediction").first()
-    return {"rmse": row["rmse"], "mae": row["mae"], "r2": row["r2"], "n": row["n"]}
+    return {"rmse": row["rmse"], "mae": row["mae"], "r2": row["r2"], "n": row["n"]} | own_metrics(
+        pred, "regression", "label", "prediction"
+    )
 
 
 def classification_scores(pred: DataFrame) -> dict[str, float]:
     pred = pred.select("label", "prediction").persist()
     row = classification_metrics(pred, "label", "prediction")[1].first()
+    own = own_metrics(pred, "classification", "label", "prediction")
     pred.unpersist()
-    return {"accuracy": row["accuracy"], "f1": row["f1"], "n": row["n"]}
+    return {"accuracy": row["accuracy"], "f1": row["f1"], "n": row["n"]} | own
 
 
 SCORES = {"regression": regression_scores, "classification": classification_scores}
 
 
+def holdout_scores(pred: DataFrame, task: str) -> dict[str, float]:
+    """All metrics of a task over ``label`` and ``prediction``, added ones too."""
+    if task == "regression":
+        return regression_metrics(pred, "label", "prediction").first().asDict() | regression_scores(pred)
+    return classification_scores(pred)
+
+
 def run_trials(
     data: PreparedData,
     family: Family,

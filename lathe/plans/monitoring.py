@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lathe.functions.columns import utc_day
 from lathe.operators import inference_log as log_ops
+from lathe.operators import rollups
 from lathe.sources.ingest import load
 from lathe.workspace import Workspace
 
@@ -87,19 +88,22 @@ def prediction_drift_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prediction_drift_vs_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Each model's daily served predictions against validation predictions.
+    """Each served version's daily predictions against its own validation predictions.
 
-    The baseline is what the shipped forest, trained on the train split of
-    the accounts, predicts for the validation accounts.
+    Versions without validation predictions, such as external models, have no rows.
     """
-    from lathe.operators import training as tr
-    from lathe.plans.training import account_splits
+    return log_ops.drift_vs_validation(
+        log_ops.parse_log(load(spark, tables, "payload")),
+        load(spark, tables, "served_entities"),
+        load(spark, tables, "baseline_predictions").dropDuplicates(["entity_name", "entity_version", "account_id"]),
+    )
+
 
-    splits = account_splits(spark, tables)
-    data = tr.prepare_accounts(splits, "target")
-    model = tr.forest_regressor({"n_estimators": 50, "max_depth": 5}).fit(data.splits["train"])
-    baseline = model.transform(data.splits["val"]).select("prediction")
-    return log_ops.drift_vs_baseline(log_ops.parse_log(load(spark, tables, "payload")), baseline)
+def weekly_monitoring_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly requests, prediction quartiles and callers per model, merged from daily summaries."""
+    path = Workspace.create(spark, "rollup").path("daily_summaries")
+    rollups.add_deliveries(load(spark, tables, "payload"), path)
+    return rollups.weekly_figures(rollups.stored_summaries(spark, path))
 
 
 SERVED_FEATURES = ("monthly_spend", "tenure_months", "n_orders")

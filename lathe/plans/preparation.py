@@ -13,6 +13,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -20,8 +21,10 @@ from pyspark.sql.types import DoubleType, FloatType
 from lathe.functions.columns import nan_to_null
 from lathe.operators import features as feat
 from lathe.operators import splits as spl
+from lathe.operators.inference_log import latest_served_features
+from lathe.operators.training import fit_transform
 from lathe.sources.ingest import ingest_to_table, load
-from lathe.workspace import Workspace
+from lathe.workspace import Workspace, cut_lineage
 
 KEY = "account_id"
 LABELS = ("target", "churned")
@@ -94,16 +97,25 @@ def split_stage(
     seed: int = 42,
     shuffle: bool = True,
     validate: bool = True,
+    key: str = KEY,
+    stable: bool = False,
 ) -> SplitResult:
-    """Cut the ingested rows and write the split tables."""
+    """Cut the ingested rows and write the split tables.
+
+    A ``stable`` split goes by each key's own hash: its sizes are not exact, but no
+    row changes sides when the source grows.
+    """
     parsed = spl.parse_ratios(ratios, validate)
-    assignment = split_rows(ingested, parsed, seed, shuffle, True)
+    if stable:
+        assignment = spl.assign_hash_splits(ingested, key, parsed, seed)
+    else:
+        assignment = split_rows(ingested, parsed, seed, shuffle, True, key)
     path = ws.path("stage", "assignment")
     assignment.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     expected = spl.SPLITS if len(parsed) == 3 else ("train", "test")
     sizes = dict.fromkeys(expected, 0) | {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
-    tables = write_split_tables(ingested, stored, ws, present=[k for k, v in sizes.items() if v])
+    tables = write_split_tables(ingested, stored, ws, key, present=[k for k, v in sizes.items() if v])
     return SplitResult(stored, sizes, tables)
 
 
@@ -161,6 +173,27 @@ def transform_stage(
     return state, written
 
 
+def fit_transform_stage(
+    spark: SparkSession, transform: Estimator, split_tables: dict[str, str], ws: Workspace, inputs: Sequence[str]
+) -> Transformer:
+    """Fit a user's transform on train only, apply it to every split, validate and store the results.
+
+    It sees the ``inputs`` alone: neither key nor label can enter the features.
+    """
+    fitted = fit_transform(transform, spark.table(split_tables["train"]).select(*inputs))
+    outputs = {name: fitted.transform(spark.table(table).select(*inputs)) for name, table in split_tables.items()}
+    validate_transformed(outputs)
+    at = dt.datetime.now(dt.timezone.utc).isoformat()
+    for name, df in outputs.items():
+        table = ws.table(f"{name}_transformed")
+        df.write.mode("overwrite").format("parquet").saveAsTable(table)
+        spark.sql(
+            f"ALTER TABLE {table} SET TBLPROPERTIES ('data_transformed' = 'true', "
+            f"'transformer' = '{type(transform).__name__}', 'transformed_at' = '{at}')"
+        )
+    return fitted
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -433,3 +466,21 @@ FROM {_SPLIT_ROWS} WHERE split = 'train' ORDER BY account_id LIMIT 5
 """
 
 INGESTED_SQL = "SELECT * FROM accounts"
+
+
+def training_source_from_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts with their features as models were last sent them, and the spend that followed.
+
+    Training on these avoids features that were only known later.  The rows are cut by each
+    account's own hash and written as the train, val and test tables.
+    """
+    accounts = unique_rows(load(spark, tables, "accounts").select(KEY, "updated_at", "target"))
+    served = latest_served_features(
+        load(spark, tables, "payload"),
+        accounts,
+        KEY,
+        {"monthly_spend": "double", "plan_type": "string", "tenure_months": "int", "n_orders": "bigint"},
+    )
+    rows = cut_lineage(served.join(accounts.drop("updated_at"), KEY))
+    split = split_stage(spark, rows, Workspace.create(spark, "from_log"), stable=True)
+    return rows.join(split.assignment, KEY)

@@ -160,15 +160,17 @@ class RegistryStore:
             .first()
         )
 
-    def decide(self) -> DataFrame:
+    def decide(self, versions: DataFrame | None = None) -> DataFrame:
         """Record a promotion decision for every model and move promoted champions.
 
+        ``versions`` may replace the registered versions, e.g. with newer scores.
+
         The decisions of this call are written first and read back, so the
         alias moves and the returned rows agree whatever happens later.
         """
         decided_at = now()
         decisions = promotion_decisions(
-            self.table("model_versions"), self.table("alias_log")
+            self.table("model_versions") if versions is None else versions, self.table("alias_log")
         ).withColumn("decided_at", F.lit(decided_at).cast("timestamp"))
         path = self.ws.path("decisions", uuid.uuid4().hex)
         decisions.write.parquet(path)
