@@ -9,6 +9,7 @@ which is why every worker can hold a copy.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +37,13 @@ def contains(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the unsigned keys may be in the set."""
     bit = keys.view(np.int64) % BITS
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def may_be_in(bitmap: Broadcast, key: Column) -> Column:
+    """Whether a row's key may be in the set; drops most other rows before a join shuffles them."""
+
+    @F.pandas_udf("boolean")
+    def known(keys: pd.Series) -> pd.Series:
+        return pd.Series(contains(bitmap.value, keys.to_numpy().view(np.uint64)))
+
+    return known(key)

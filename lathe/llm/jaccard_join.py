@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lathe.llm import text
-from lathe.llm.bitmap import broadcast_keys, contains
+from lathe.llm.bitmap import broadcast_keys, contains, may_be_in
 from lathe.llm.components import connected_components
-from lathe.workspace import cut_lineage
+from lathe.workspace import cut_lineage, release
 
 SHINGLE_WORDS = 3
 PERCENT = 90
@@ -124,8 +124,10 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
             "set", "n", "needed", "shingle", F.greatest(F.lit(1), F.col("place") - F.col("n") + F.col("needed") + 1).alias("level")
         )
     )
-    known = listed.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = cut_lineage(listed.join(known, "shingle"))
+    known = cut_lineage(listed.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"))
+    may_be_shared = may_be_in(broadcast_keys(known, F.col("shingle")), F.col("shingle"))
+    shared = cut_lineage(listed.where(may_be_shared).join(known, "shingle"))
+    release(listed)
 
     def up_to(level: int, value: Column) -> Column:
         return F.coalesce(F.sum(F.when(F.col("level") <= level, value)), F.lit(0))
@@ -148,26 +150,44 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
         )
         .where("possible")
     )
-    return cut_lineage(
+    postings = cut_lineage(
         shared.join(chosen.select("set", "matches", "own"), "set")
         .where("level <= matches")
         .select("shingle", "set", "n", "level", "matches", "own")
     )
+    release(shared)
+    return postings
+
+
+def _holder(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """A key of a set and one document that has it."""
+    return text.mix(names + text.mix(ids.view(np.uint64)))
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``set`` and ``shingles`` (sorted, as bytes) of the wanted sets and perhaps some more."""
-    bitmap = broadcast_keys(wanted, F.col("set"))
+    """``set`` and ``shingles`` (sorted, as bytes) of the wanted sets and perhaps some more.
+
+    ``wanted`` has ``set`` and ``first_id``, the document to take it from: a set that
+    thousands of copies have is not sent thousands of times.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _holder(batch["set"].to_numpy().view(np.uint64), batch["first_id"].fill_null(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+
+    bitmap = broadcast_keys(wanted.select("set", "first_id").mapInArrow(name, "key long"), F.col("key"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, size, hashes, rows in _shingles(batch, width):
+            ids = batch["doc_id"].fill_null(0).to_numpy()
+            for base, size, hashes, rows in _shingles(batch, width):
                 order = np.lexsort((hashes, rows))
                 hashes, n = hashes[order], np.bincount(rows, minlength=size)
                 ends = np.cumsum(n)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(text.mix(hashes), dtype=np.uint64)])
                 names = text.mix(sums[ends] - sums[ends - n] + n.astype(np.uint64))
-                found = np.flatnonzero(contains(bitmap.value, names) & (n > 0))
+                found = np.flatnonzero(contains(bitmap.value, _holder(names, ids[base : base + size])) & (n > 0))
                 _, once = np.unique(names[found], return_index=True)
                 found = found[once]
                 sets = [hashes[ends[i] - n[i] : ends[i]].tobytes() for i in found.tolist()]
@@ -179,8 +199,11 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return cut_lineage(found.groupBy("set").agg(F.any_value("shingles").alias("shingles")))
 
 
-def _linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``-``b`` that share at least ``percent`` of their shingles."""
+    pairs = cut_lineage(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    whole = _whole_sets(texts, sets.select("set", "first_id").join(wanted, "set"), width)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +231,7 @@ def _typical_pairs(postings: DataFrame, percent: int) -> DataFrame:
     met = postings.join(hubs, "shingle").where(
         (F.col("set") != F.col("hub.set")) & _sizes_fit(F.col("n"), F.col("hub.n"), percent)
     )
-    counted = met.groupBy("set", F.col("hub.set").alias("b")).count()
+    counted = met.groupBy("set", F.col("hub.set").alias("b"), "matches").count().where("count >= matches")
     return counted.groupBy(F.col("set").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
@@ -270,9 +293,9 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
         .agg(F.min("doc_id").alias("first_id"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
     )
     postings = _postings(sets, percent)
-    whole = _whole_sets(texts, postings.select("set").distinct(), shingle_words)
-    links = _linked(_typical_pairs(postings, percent), whole, percent)
-    links = links.union(_linked(_open_pairs(postings, connected_components(links), percent), whole, percent))
+    links = _linked(_typical_pairs(postings, percent), sets, texts, shingle_words, percent)
+    rest = _open_pairs(postings, connected_components(links), percent)
+    links = links.union(_linked(rest, sets, texts, shingle_words, percent))
 
     linked = connected_components(links)
     members = sets.join(linked, sets["set"] == linked["node"], "left").select(

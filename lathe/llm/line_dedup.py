@@ -17,13 +17,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lathe.llm import text
-from lathe.llm.bitmap import broadcast_keys, contains
+from lathe.llm.bitmap import broadcast_keys, contains, may_be_in
 from lathe.workspace import cut_lineage, release
 
 MIN_WORDS = 5
@@ -211,11 +210,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         .agg(F.collect_set("place.line").alias("gone"))
     )
     release(expanded)
-    changed = broadcast_keys(gone, F.col("row_id"))
-
-    @F.pandas_udf("boolean")
-    def may_change(row_ids: pd.Series) -> pd.Series:
-        return pd.Series(contains(changed.value, row_ids.to_numpy().view(np.uint64)))
+    may_change = may_be_in(broadcast_keys(gone, F.col("row_id")), F.col("row_id"))
 
     # Other columns travel in a struct, where no name clashes.  Only texts that lose a line
     # meet the list of lines in a join, and neither side has a bounded size to broadcast.
@@ -224,9 +219,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     )
     left = F.filter(F.split("doc.text", "\n", -1), lambda _, i: ~F.array_contains(F.col("gone"), i))
     cleaned = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
-    edited = whole.where(may_change("row_id")).join(gone.hint("merge"), "row_id", "left")
+    edited = whole.where(may_change).join(gone.hint("merge"), "row_id", "left")
     return (
-        whole.where(~may_change("row_id"))
+        whole.where(~may_change)
         .select("doc")
         .union(edited.select(F.col("doc").withField("text", cleaned).alias("doc")))
         .select("doc.*")
