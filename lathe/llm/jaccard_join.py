@@ -112,11 +112,11 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle``, ``set``, ``n``, ``level``, ``matches`` and ``own`` for the shared shingles of prefixes.
+    """``shingle``, ``set``, ``n``, ``level``, ``matches``, ``own`` and ``met`` for the shared shingles of prefixes.
 
     ``matches`` is how many shingles the set must share in its prefix, and
     ``level`` the least number of matches for which the shingle belongs to it.
-    ``own`` counts the prefix's shingles that no other set has there.
+    ``own`` counts the longest prefix's shingles that no other set has there, ``met`` the others.
     """
     needed = F.ceil(F.col("n") * percent / 100)
     listed = cut_lineage(
@@ -147,13 +147,14 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
             F.least(*costs)["matches"].alias("matches"),
             possible.alias("possible"),
             (F.least("n", F.col("n") - F.col("needed") + MOST_MATCHES) - F.count("*")).alias("own"),
+            F.count("*").alias("met"),
         )
         .where("possible")
     )
     postings = cut_lineage(
-        shared.join(chosen.select("set", "matches", "own"), "set")
+        shared.join(chosen.select("set", "matches", "own", "met"), "set")
         .where("level <= matches")
-        .select("shingle", "set", "n", "level", "matches", "own")
+        .select("shingle", "set", "n", "level", "matches", "own", "met")
     )
     release(shared)
     return postings
@@ -225,6 +226,16 @@ def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
 
+def _shared_in_prefixes(n: Column, m: Column, matches: Column, percent: int) -> Column:
+    """The fewest shingles that linked sets of ``n`` and ``m`` share in the prefixes for ``matches``.
+
+    Behind its prefix a set has ``matches`` fewer shingles than it needs to share with any
+    other.  What the pair has in common beyond those must lie in both prefixes.
+    """
+    together = F.ceil(percent * (n + m) / (100 + percent))
+    return matches + together - F.ceil(F.greatest(n, m) * percent / 100)
+
+
 def _typical_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each set with the set that it meets most, of those with the fewest shingles of their own."""
     hubs = postings.groupBy("shingle").agg(F.min(F.struct("own", "set", "n")).alias("hub"))
@@ -236,10 +247,10 @@ def _typical_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that share as many shingles as the shorter of their prefixes asks for."""
+    """Pairs of sets in different groups that share as many shingles as their prefixes ask for."""
     placed = cut_lineage(
         postings.join(groups, postings["set"] == groups["node"], "left").select(
-            "shingle", "set", "n", "level", "matches", F.coalesce("component", "set").alias("group")
+            "shingle", "set", "n", "level", "matches", "met", F.coalesce("component", "set").alias("group")
         )
     )
     # Where most sets of a shingle are in one group, only the others look for partners.
@@ -253,21 +264,23 @@ def _open_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFra
     split = placed.join(largest.select("shingle", "main"), "shingle").withColumn("main", F.col("group") == F.col("main"))
     one, other = split.where(~F.col("main")).alias("one"), split.alias("other")
     matches = F.least("one.matches", "other.matches")
+    least = _shared_in_prefixes(F.col("one.n"), F.col("other.n"), matches, percent)
     meet = (
         (F.col("one.shingle") == F.col("other.shingle"))
         & (F.col("one.group") != F.col("other.group"))
         & (F.col("other.main") | (F.col("one.set") < F.col("other.set")))
         & _sizes_fit(F.col("one.n"), F.col("other.n"), percent)
         & (F.greatest("one.level", "other.level") <= matches)
+        & (F.least("one.met", "other.met") >= least)
     )
     return (
         one.join(other, meet)
         .select(
-            F.least("one.set", "other.set").alias("a"), F.greatest("one.set", "other.set").alias("b"), matches.alias("matches")
+            F.least("one.set", "other.set").alias("a"), F.greatest("one.set", "other.set").alias("b"), least.alias("least")
         )
-        .groupBy("a", "b", "matches")
+        .groupBy("a", "b", "least")
         .count()
-        .where("count >= matches")
+        .where("count >= least")
         .select("a", "b")
     )
 
