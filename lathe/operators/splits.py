@@ -8,8 +8,8 @@ fractions.  The val and test shares are honoured as given.
 Keys are ranked by the hex MD5 of ``'{seed}:{key}'`` (ties by key), or by
 explicit columns for an ordered split.  A global ``row_number`` would put
 every key in one task, so ranking is done by buckets instead: keys are
-bucketed by the first hex digits of their hash (or by ranges of the order
-column), bucket sizes become offsets, and only the at most two buckets that
+bucketed by the first hex digits of their hash (or by ranges of order column
+and key), bucket sizes become offsets, and only the at most two buckets that
 hold a cut are sorted.  Every other bucket falls wholly in one split.  The
 result is identical to a global rank for any partitioning or input order.
 """
@@ -21,11 +21,11 @@ import warnings
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.columns import hash_unit, seeded_md5
+from lathe.workspace import cut_lineage
 
 SPLITS = ("train", "val", "test")
 
@@ -158,28 +158,26 @@ def assign_ordered_splits(
     order_col: str,
     ratios: str | Sequence[float] = "0.75,0.125,0.125",
     validate: bool = True,
-    buckets: int = 1024,
+    rows_per_range: int = 1_000_000,
 ) -> DataFrame:
     """One row per distinct key: ``key, order_col, split``, cut in ``order_col`` order.
 
-    Ranges of the order column come from approximate quantiles; ties on the
-    order column always share a bucket, so the cut is exact.
+    Keys are dealt into ranges of ``order_col`` and key together, so keys that all
+    have the same time are divided too and no task sorts many more than
+    ``rows_per_range``.
     """
     parsed = parse_ratios(ratios, validate)
-    distinct = rows.select(key, order_col).dropDuplicates([key])
-    n = distinct.count()
-    sizes = split_sizes(n, parsed)
-    numeric = F.unix_micros(F.col(order_col)).cast("double") if dict(
-        distinct.dtypes
-    )[order_col].startswith("timestamp") else F.col(order_col).cast("double")
-    withnum = distinct.withColumn("_o", numeric)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = withnum.agg(F.percentile_approx("_o", probs, 10 * buckets)).first()[0] or []
-    edges = sorted({float(b) for b in bounds if b is not None})
-    splits = [-math.inf, *edges, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_o", outputCol="_bucket", handleInvalid="keep")
-    keyed = bucketed.transform(withnum)
-    return _ranked_assignment(keyed, key, [order_col], sizes, keep=[order_col])
+    ranges = max(1, math.ceil(rows.count() / rows_per_range))
+    # Range bounds come from a sample, so the ranges are written once and then kept.
+    keyed = cut_lineage(
+        rows.select(key, order_col)
+        .dropDuplicates([key])
+        .repartitionByRange(ranges, order_col, key)
+        .withColumn("_bucket", F.spark_partition_id())
+    )
+    counts = _bucket_counts(keyed)
+    sizes = split_sizes(sum(c for _, c in counts), parsed)
+    return _ranked_assignment(keyed, key, [order_col], sizes, counts, keep=[order_col])
 
 
 def assign_hash_splits(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from lathe.operators import splits as spl
 from lathe.operators.inference_log import latest_served_features
 from lathe.operators.training import fit_transform
 from lathe.sources.ingest import ingest_to_table, load
-from lathe.workspace import Workspace, cut_lineage
+from lathe.workspace import Workspace, cut_lineage, point_table, replace_table
 
 KEY = "account_id"
 LABELS = ("target", "churned")
@@ -71,20 +72,21 @@ def write_split_tables(
     """Write every split's full rows in one pass and expose each as a table.
 
     The rows are written once, partitioned by split; each split table is an
-    external table over its partition folder, replaced on every run.
+    external table over its partition folder.  Each run writes a folder of its own
+    before the tables change over to it.
     """
     spark = rows.sparkSession
     names = [r[0] for r in assignment.select("split").distinct().collect()] if present is None else present
     joined = unique_rows(rows, key).join(assignment.select(key, "split"), key)
-    base = ws.path("stage", f"{prefix}splits")
-    joined.write.mode("overwrite").partitionBy("split").parquet(base)
+    base = ws.path("stage", f"{prefix}splits", uuid.uuid4().hex)
+    joined.write.partitionBy("split").parquet(base)
     tables = {}
     for name in spl.SPLITS:
         table = ws.table(f"{prefix}{name}")
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
         if name not in names:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
             continue
-        spark.catalog.createTable(table, path=f"{base}/split={name}", source="parquet")
+        point_table(spark, table, f"{base}/split={name}")
         tables[name] = table
     return tables
 
@@ -110,8 +112,8 @@ def split_stage(
         assignment = spl.assign_hash_splits(ingested, key, parsed, seed)
     else:
         assignment = split_rows(ingested, parsed, seed, shuffle, True, key)
-    path = ws.path("stage", "assignment")
-    assignment.write.mode("overwrite").parquet(path)
+    path = ws.path("stage", "assignment", uuid.uuid4().hex)
+    assignment.write.parquet(path)
     stored = spark.read.parquet(path)
     expected = spl.SPLITS if len(parsed) == 3 else ("train", "test")
     sizes = dict.fromkeys(expected, 0) | {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
@@ -163,7 +165,7 @@ def transform_stage(
     written = {}
     for name, df in outputs.items():
         table = ws.table(f"{name}_transformed")
-        df.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(df, table)
         spark.sql(
             f"ALTER TABLE {table} SET TBLPROPERTIES ('data_transformed' = 'true', "
             f"'transformer' = 'AccountFeaturizer', 'transformed_at' = '{at}', "
@@ -186,7 +188,7 @@ def fit_transform_stage(
     at = dt.datetime.now(dt.timezone.utc).isoformat()
     for name, df in outputs.items():
         table = ws.table(f"{name}_transformed")
-        df.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(df, table)
         spark.sql(
             f"ALTER TABLE {table} SET TBLPROPERTIES ('data_transformed' = 'true', "
             f"'transformer' = '{type(transform).__name__}', 'transformed_at' = '{at}')"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType, StructType
 
-from lathe.workspace import ensure_schema
+from lathe.workspace import ensure_schema, replace_table
 
 SOURCE_TYPES = ("table", "parquet", "csv", "delta")
 CSV_DEFAULTS = {"header": "true", "inferSchema": "true"}
@@ -83,21 +83,18 @@ def read_source(
     )
 
 
-def write_stage_table(
-    df: DataFrame,
-    table: str,
-    fmt: str = "parquet",
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Create the table's schema if needed and overwrite the table with ``df``."""
+def write_stage_table(df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
+    """Create the table's schema if needed and replace the table with ``df``.
+
+    The old table stays readable until the new one is complete.  Delta does that by itself.
+    """
     spark = df.sparkSession
     if "." in table:
         ensure_schema(spark, table.rsplit(".", 1)[0])
-    writer = df.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return spark.table(table)
+    if fmt == "delta":
+        df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(table)
+        return spark.table(table)
+    return replace_table(df, table, fmt)
 
 
 def ingest_to_table(

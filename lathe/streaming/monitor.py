@@ -9,7 +9,11 @@ watermark only frees state and never drops a counted row.
 
 Aggregates are emitted in update mode and written per micro-batch id with
 overwrite (idempotent on replay); the current profile is the latest row of
-each (day, model).
+each (day, model).  Every ``fold_every`` micro-batches the profile so far is
+written as one snapshot, and later updates go beside it.  Readers open the
+newest finished snapshot and its updates, so what they open doesn't grow with
+the age of the stream.  A stop during a fold loses nothing: until the snapshot
+is finished, the one before it and all of its updates count.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lathe.functions.columns import first_prediction, seconds_between
+from lathe.workspace import finished_writes
+
+#: Stands for a batch id in a snapshot's folder, so that any update is newer.
+SNAPSHOT = -1
 
 
 def start_monitor_stream(
@@ -31,7 +39,10 @@ def start_monitor_stream(
     lateness_hours: int = 6,
     files_per_batch: int = 1,
     available_now: bool = True,
+    fold_every: int = 100,
+    view: str | None = None,
 ) -> StreamingQuery:
+    """Start the monitor; a ``view`` is kept pointing at the current profile."""
     log = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -55,6 +66,10 @@ def start_monitor_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = newest_era(spark, sink)
+        era = max(newest, batch_id // fold_every)
+        if newest < era:
+            current_profile(spark, sink).write.mode("overwrite").parquet(f"{sink}/era={era}/batch_id={SNAPSHOT}")
         batch.select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
@@ -64,7 +79,9 @@ def start_monitor_stream(
             "stddev",
             "min",
             "max",
-        ).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        ).write.mode("overwrite").parquet(f"{sink}/era={era}/batch_id={batch_id}")
+        if view:
+            publish_profile(spark, sink, view)
 
     writer = (
         daily.writeStream.outputMode("update")
@@ -75,9 +92,15 @@ def start_monitor_stream(
     return writer.start()
 
 
+def newest_era(spark: SparkSession, sink: str) -> int:
+    """The era of the newest finished snapshot; the first era, 0, has none."""
+    snapshots = finished_writes(spark, f"{sink}/era=*/batch_id={SNAPSHOT}")
+    return max((int(path.split("/era=")[-1].split("/")[0]) for path in snapshots), default=0)
+
+
 def current_profile(spark: SparkSession, sink: str) -> DataFrame:
     """The latest written row of every (day, model) group."""
-    updates = spark.read.parquet(sink)
+    updates = spark.read.parquet(f"{sink}/era={newest_era(spark, sink)}")
     cols = ["window_end", "n_requests", "mean", "stddev", "min", "max"]
     latest = updates.groupBy("window_start", "model_id").agg(
         F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r")
@@ -93,8 +116,9 @@ def current_profile(spark: SparkSession, sink: str) -> DataFrame:
 def publish_profile(spark: SparkSession, sink: str, view: str) -> DataFrame:
     """A catalog view over the stream's output holding the current profile.
 
-    Readers of the view always see the latest written row of each (day,
-    model) group, whatever micro-batch wrote it.
+    Readers of the view see the latest written row of each (day, model) group,
+    whatever micro-batch wrote it, until the next fold.  A stream that was given
+    the view publishes it again then.
     """
     spark.sql(
         f"""
@@ -103,7 +127,7 @@ def publish_profile(spark: SparkSession, sink: str, view: str) -> DataFrame:
         FROM (
           SELECT window_start, model_id,
                  max_by(struct(window_end, n_requests, mean, stddev, min, max), batch_id) AS r
-          FROM parquet.`{sink}`
+          FROM parquet.`{sink}/era={newest_era(spark, sink)}`
           GROUP BY window_start, model_id
         )
         """

@@ -71,6 +71,44 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{where}")
 
 
+#: Folder of each table that this process wrote itself.
+_WRITTEN: dict[str, str] = {}
+
+
+def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to a new folder and only then have ``table`` read from it.
+
+    A write that fails leaves the old table as it was, and ``df`` may read the
+    table that it replaces.  Frames that still read the old files can go on:
+    those go when the application ends if it wrote them, and stay otherwise.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_root(spark)}/lathe/tables/{_safe(table)}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    point_table(spark, table, folder, fmt)
+    replaced, _WRITTEN[table] = _WRITTEN.get(table), folder
+    if replaced:
+        file_system, target = _located(spark, replaced)
+        file_system.deleteOnExit(target)
+    return spark.table(table)
+
+
+def point_table(spark: SparkSession, table: str, folder: str, fmt: str = "parquet") -> None:
+    """Have ``table`` read the finished files in ``folder``; a table with the same columns never goes missing."""
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema == spark.read.format(fmt).load(folder).schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=folder, source=fmt)
+
+
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` to which Spark has written all it had to."""
+    file_system, target = _located(spark, f"{pattern}/_SUCCESS")
+    return [status.getPath().getParent().toString() for status in file_system.globStatus(target) or []]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame reliably under the shared checkpoint folder.
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lathe.operators import splits as spl
 from lathe.plans import preparation as prep
+from lathe.sources.ingest import write_stage_table
+from lathe.workspace import Workspace
 from tests.helpers import assert_same
 
 CASES = [
@@ -129,3 +131,34 @@ def test_ingest_from_catalog_table(spark, tables):
     src = spark.table(source)
     assert out.schema == src.schema
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
+
+
+def test_ordered_split_divides_equal_times(spark):
+    """Most keys share one time; ranges of the key divide them, and the cuts stay exact."""
+    rows = spark.range(4000).select(
+        ((F.col("id") * 7919) % 4000).alias("k"), F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(500).alias("at")
+    )
+    rows = rows.union(rows.limit(300)).union(spark.createDataFrame([(9999, None)], "k bigint, at bigint"))
+    got = spl.assign_ordered_splits(rows, "k", "at", rows_per_range=100).collect()
+    ordered = sorted(got, key=lambda r: (r["at"] is not None, r["at"], r["k"]))
+    sizes = spl.split_sizes(4001, spl.parse_ratios("0.75,0.125,0.125"))
+    assert [r["split"] for r in ordered] == [name for name, n in sizes.items() for _ in range(n)]
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    table = Workspace.create(spark, "replace").table("staged")
+    write_stage_table(spark.range(5), table)
+    with pytest.raises(Exception, match="made to fail"):
+        write_stage_table(spark.range(9).withColumn("id", F.expr("if(id > 7, raise_error('made to fail'), id)")), table)
+    assert spark.table(table).count() == 5
+
+
+def test_table_replaced_by_a_query_on_itself(spark):
+    table = Workspace.create(spark, "replace").table("staged")
+    write_stage_table(spark.range(5), table)
+    reader = spark.table(table)
+    write_stage_table(spark.table(table).where("id > 2"), table)
+    assert sorted(r[0] for r in spark.table(table).collect()) == [3, 4]
+    write_stage_table(spark.table(table).selectExpr("id", "id * 2 AS twice"), table)
+    assert sorted(map(tuple, spark.table(table).collect())) == [(3, 6), (4, 8)]
+    assert reader.count() == 5
