@@ -32,8 +32,10 @@ from lathe.workspace import cut_lineage
 
 EDIT_SHARE = 0.2
 MIN_WORDS = 8
-REPETITIONS = 20
+REPETITIONS = 28
 SAMPLES = 3
+#: Places are sampled among a walk's first steps, about half as many words: walks drift apart with every edit.
+SAMPLED_STEPS = 40
 _GROWTH = 1.25
 #: The class of items under ``MIN_WORDS`` words.
 _SHORT = -1
@@ -52,7 +54,7 @@ def class_size(number: int) -> int:
 def walk_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Lookup keys of the windows of ``size`` words at ``starts``: a row per repetition."""
     keys = np.zeros((REPETITIONS, len(starts)), np.uint64)
-    steps = 2 * size
+    steps = min(2 * size, SAMPLED_STEPS)
     for r in range(REPETITIONS):
         sampled = set(np.random.default_rng([r, size]).choice(steps, SAMPLES, replace=False).tolist())
         at = np.zeros(len(starts), np.int64)

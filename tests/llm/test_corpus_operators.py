@@ -274,7 +274,7 @@ def test_licence_notices_are_named(spark):
     notices = {
         1: ("Licensed under the Apache License, Version 2.0.", "Apache"),
         2: ("Released under the MIT License.", "MIT"),
-        3: ("Licensed under CC BY-NC 4.0.", "CC"),
+        3: ("Licensed under CC BY-NC 4.0.", "CC BY-NC"),
         4: ("This work is licensed under the GNU General Public License, version 3.", "GPL"),
     }
     rows = [(i, f"{prose(rng, 40)}\n{notices[i][0]}" if i in notices else prose(rng, 40)) for i in range(60)]
@@ -369,3 +369,56 @@ def test_pipeline_of_made_up_documents(spark, rows, tmp_path):
     assert 4 in packed and 5 not in packed  # the leaked item
     assert 0 in packed and 41 not in packed  # copies
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_heavily_edited_items_are_found_at_any_length(spark):
+    """Made-up items of 8 to 150 words, each with a fifth of its words changed, added or lost."""
+    rng = random.Random(3)
+    known = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 8))) for _ in range(5000)]
+    items, docs, groups = [], [], {}
+    for size in (8, 12, 20, 30, 45, 60, 80, 100, 150):
+        for change in ("replace", "add", "lose"):
+            for _ in range(50):
+                words = rng.choices(known, k=size)
+                edited = list(words)
+                for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+                    new = [] if change == "lose" else [rng.choice(known)]
+                    edited[at : at + (change != "add")] = new
+                number = len(items)
+                items.append((number, " ".join(words)))
+                docs.append((number, " ".join(rng.choices(known, k=50) + edited + rng.choices(known, k=50))))
+                groups[number] = (size, change)
+    found = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    hits = Counter(groups[r.doc_id] for r in found.where("doc_id = item_id").collect())
+    recall = {group: hits[group] / 50 for group in groups.values()}
+    assert min(recall.values()) >= 0.86, recall
+    assert sum(recall.values()) / len(recall) >= 0.95, recall
+
+
+def test_similar_licences_are_told_apart_and_denied_ones_left_out(spark):
+    """Made-up notices in words that the model wasn't trained on."""
+    rng = random.Random(5)
+    notices = [
+        ("Our library may be used under the GNU Lesser General Public License 2.1.", "LGPL"),
+        ("All modules here are published under the GNU LGPL.", "LGPL"),
+        ("The server is open source under the GNU Affero General Public License.", "AGPL"),
+        ("This tool is free software under the GNU General Public License, version 2.", "GPL"),
+        ("We publish our code under the MIT license.", "MIT"),
+        ("Everything in this folder is under the Apache License, Version 2.0 (January 2004).", "Apache"),
+        ("Unless noted, files are offered under the Mozilla Public License 2.0.", "MPL"),
+        ("You may use these scripts under the new BSD license.", "BSD"),
+        ("Photos: published under CC BY 4.0.", "CC BY"),
+        ("Photos: published under CC BY-SA 4.0.", "CC BY-SA"),
+        ("Photos: published under CC BY-ND 4.0.", "CC BY-ND"),
+        ("The text is under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC BY-NC-SA"),
+        ("This project is not licensed under the MIT license.", None),
+        ("Since May the library is no longer released under the GNU General Public License.", None),
+        ("Our data was never available under CC BY 4.0.", None),
+    ]
+    rows = [(i, text) for i, (text, _) in enumerate(notices)] + [(i, prose(rng, 40)) for i in range(100, 160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licences.find_licences(docs, licences.train(docs.where("doc_id >= 100"))).collect()}
+    wrong = {text: found.get(i) for i, (text, family) in enumerate(notices) if found.get(i) != family}
+    assert not wrong and len(found) == sum(family is not None for _, family in notices)
