@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     way; a link from a node to itself counts for nothing, and no links give no
     rows.  Each round joins nodes to their smallest neighbour (large star, then
     small star), so paths shrink by half or more and hubs never gather their
-    neighbours in one task.  A round's links are written to the shared folder.
+    neighbours in one task.  A round's links are written to the shared folder,
+    and joined by sorting: there may be as many as documents, too many to broadcast.
     """
     edges = cut_lineage(
         links.where("a != b")
@@ -40,11 +41,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Every node's larger neighbours move to its smallest neighbour."""
     both = edges.union(edges.select("v", "u"))
     least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return both.join(least.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours move to the smallest of them."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(least.hint("merge"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least).distinct()

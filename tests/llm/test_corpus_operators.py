@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lathe.llm import (
+    components,
     decontamination,
     jobs,
     licences,
@@ -102,6 +103,15 @@ def test_components_of_a_long_path(spark):
     assert {r.component for r in connected_components(links).collect()} == {0}
 
 
+def _joins(df) -> set[str]:
+    return set(re.findall(r"\w+Join\b", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_links_and_components_are_joined_without_broadcasts(spark):
+    links = spark.range(5).selectExpr("id AS u", "id - 1 AS v")
+    assert _joins(components._large_star(links)) == _joins(components._small_star(links)) == {"SortMergeJoin"}
+
+
 def test_shards_hold_every_row_and_keep_equal_texts_together(docs, nothing):
     placed = sharding.assign_shards(docs, shards=4).toPandas()
     assert len(placed) == docs.count()
