@@ -124,7 +124,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4, segments: int =
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     # Inside the join's condition, so that only true links ever leave the join.
     same = (queries["segment"] == table["segment"]) & (queries["value"] == table["value"])
-    return queries.join(table, same & close & (F.col("a") != F.col("b"))).select("a", "b")
+    # The table grows with the corpus; its compressed size on disk must not get it broadcast from the driver.
+    return queries.join(table.hint("merge"), same & close & (F.col("a") != F.col("b"))).select("a", "b")
 
 
 def near_duplicates(
@@ -141,12 +142,12 @@ def near_duplicates(
     prints = cut_lineage(fingerprints(docs, shingle_words))
     groups = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(link_fingerprints(groups, max_distance, segments))
-    members = groups.join(linked, groups["fingerprint"] == linked["node"], "left").select(
+    members = groups.join(linked.hint("merge"), groups["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = members.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 

@@ -110,6 +110,7 @@ def _joins(df) -> set[str]:
 def test_links_and_components_are_joined_without_broadcasts(spark):
     links = spark.range(5).selectExpr("id AS u", "id - 1 AS v")
     assert _joins(components._large_star(links)) == _joins(components._small_star(links)) == {"SortMergeJoin"}
+    assert _joins(simhash.link_fingerprints(spark.range(5).withColumnRenamed("id", "fingerprint"))) == {"SortMergeJoin"}
 
 
 def test_shards_hold_every_row_and_keep_equal_texts_together(docs, nothing):
