@@ -37,17 +37,20 @@ def start_monitor_stream(
     checkpoint: str,
     sink: str,
     lateness_hours: int = 6,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
     fold_every: int = 100,
     view: str | None = None,
 ) -> StreamingQuery:
-    """Start the monitor; a ``view`` is kept pointing at the current profile."""
-    log = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Start the monitor; a ``view`` is kept pointing at the current profile.
+
+    Without ``files_per_batch`` a micro-batch takes all files that have arrived, which
+    need not be in log order among themselves.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    log = reader.parquet(source_dir)
     on_time = log.where(seconds_between("logged_at", "request_time") <= lateness_hours * 3600)
     deduped = on_time.withWatermark("request_time", f"{lateness_hours} hours").dropDuplicates(
         ["request_id", "request_time"]
