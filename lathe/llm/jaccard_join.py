@@ -32,11 +32,13 @@ MOST_MATCHES = 4
 #: Shingles known as frequent; the limit only changes the order in which shingles are looked up.
 FREQUENT = 1 << 17
 _OFTEN = 4  # documents in a slice of texts
+#: Sets are made from shorter slices: sorting them takes many times the memory of their texts.
+_SET_BYTES = text.SLICE_BYTES // 4
 
 
-def _shingles(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _shingles(batch: pa.RecordBatch, width: int, most: int = _SET_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Per slice: its first row, its number of rows, and the distinct shingles with their rows in the slice."""
-    for base, data, offsets in text.slices(batch["text"]):
+    for base, data, offsets in text.slices(batch["text"], most):
         codes = text.plain_words()[data]
         starts, _ = text.find_words(codes, offsets)
         words, first = text.hash_spans(codes, starts), np.searchsorted(starts, offsets)
@@ -58,7 +60,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, hashes, _ in _shingles(batch, width):
+            for _, _, hashes, _ in _shingles(batch, width, text.SLICE_BYTES):
                 hashes, n = np.unique(hashes, return_counts=True)
                 often = n >= _OFTEN
                 yield pa.RecordBatch.from_arrays(

@@ -41,8 +41,8 @@ def bare_words() -> np.ndarray:
     return word_codes(bytes(i for i in range(128) if not chr(i).isalnum()))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts: the first row's number, the bytes, each text's offsets.
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts of ``most`` bytes: the first row's number, the bytes, each text's offsets.
 
     NULL texts count as empty.  There is one more offset than there are texts.
     """
@@ -56,7 +56,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     everything = np.frombuffer(data or b"", np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1
         end = min(max(end, row + 1), len(texts))
         part = offsets[row : end + 1]
         yield row, everything[part[0] : part[-1]], part - part[0]
@@ -99,7 +99,7 @@ def hash_spans(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    size = max(SLICE_BYTES, 1 << int(len(codes) - 1).bit_length())
+    size = max(SLICE_BYTES // 4, 1 << int(len(codes) - 1).bit_length())
     up, down = _powers(size)
     sums = np.add.reduceat(codes * up[: len(codes)], starts)
     return mix(sums * down[starts])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +168,14 @@ def test_jaccard_join_of_nothing(nothing):
 def test_nul_is_part_of_a_word(docs):
     prints = {r.doc_id: r.fingerprint for r in simhash.near_duplicates(docs.where("text in ('a b c', 'a\\0b c')")).collect()}
     assert len(set(prints.values())) == 2
+
+
+def test_sets_are_made_in_little_memory():
+    words = " ".join(str(i) for i in range(300))
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i} {words}" for i in range(4000)]})
+    tracemalloc.start()
+    for _ in jaccard_join._shingles(batch, 3):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
