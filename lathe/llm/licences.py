@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -151,8 +151,8 @@ UNKNOWN = "unknown"
 NOTICES = TEMPLATES | {UNKNOWN: OTHER_NOTICES}
 FAMILIES = ["none", *NOTICES]
 COVERAGE = 0.8
-SAMPLE_DOCUMENTS = 2000
-SAMPLE_PARTITIONS = 4
+#: What all paragraphs of a corpus weigh together, as a number of notices.
+PLAIN_WEIGHT = 10_000
 
 
 def words_of(text: Column) -> Column:
@@ -198,48 +198,62 @@ def rare_words(templates: dict[str, list[str]], frequency: dict[str, int]) -> li
     return sorted(found)
 
 
-def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Classifier:
-    """Fit the model on the templates and on about ``sample_documents`` documents' paragraphs.
+def train(docs: DataFrame) -> Classifier:
+    """Fit the model on the notices above and on every paragraph of the documents.
 
-    The documents are taken by a hash of the id.  Sampled paragraphs that cover a
-    template are left out, the others are examples of no licence.  Half of them
-    calibrate: what the model must be sure of is more than it gives to 99.9 % of
-    those, and at least one half.
+    Paragraphs that cover a template are left out, the others are examples of no
+    licence.  Half of them calibrate: what the model must be sure of is more than it
+    gives to 99.9 % of those, and at least one half.  Only the words of the notices
+    count, so paragraphs that have the same of these are one example with their number.
     """
     spark = docs.sparkSession
-    share = int(min(1.0, sample_documents / max(docs.count(), 1)) * 1_000_000)
-    # The sample has the same size for any corpus, so a few partitions hold it.
-    sampled = cut_lineage(
-        paragraphs(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share))
-        .withColumn("coverage", F.coalesce(_best_template(F.col("words"), NOTICES)["coverage"], F.lit(0.0)))
-        .repartition(SAMPLE_PARTITIONS)
-    )
-    plain = sampled.where(F.col("coverage") < COVERAGE)
-    part = F.pmod(F.xxhash64("words"), F.lit(2))
-
     rows = [(FAMILIES.index(f), t) for f, texts in (TEXTS | {UNKNOWN: OTHER_NOTICES}).items() for t in texts]
     rows += [(FAMILIES.index(f), grant.format(n)) for f, names in NAMES.items() for n in names for grant in GRANTS]
     rows += [(FAMILIES.index(UNKNOWN), grant.format(n)) for n in OTHER_NAMES for grant in GRANTS]
     rows += [(0, denial.format(n)) for names in [*NAMES.values(), OTHER_NAMES] for n in names for denial in DENIALS]
-    known = _literal_rows(spark, rows + [(0, t) for t in OTHER_TEXTS])
-    examples = known.union(plain.where(part == 0).select(F.lit(0.0), "words"))
-    with_terms = _terms(F.col("words")).alias("terms")
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(known.select(with_terms))
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=1.0, maxIter=60)
-    examples = cut_lineage(examples.select("label", with_terms).coalesce(SAMPLE_PARTITIONS))
-    model = Pipeline(stages=[vocabulary, regression]).fit(examples)
-
-    held_out = model.transform(plain.where(part == 1).select(with_terms))
-    sure = held_out.agg(F.percentile_approx(1 - vector_to_array("probability")[0], 0.999, 10000)).first()[0]
-    template_words = sorted({w for texts in NOTICES.values() for t in texts for w in t.split()})
-    frequency = dict(
-        sampled.select(F.explode(F.array_distinct("words")).alias("word"))
-        .where(F.col("word").isin(template_words))
-        .groupBy("word")
-        .count()
-        .collect()
+    known = _literal_rows(spark, rows + [(0, t) for t in OTHER_TEXTS]).withColumn("terms", _terms(F.col("words")))
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(known)
+
+    telling = rare_words(NOTICES, _frequency(docs))
+    covered = F.when(
+        F.arrays_overlap("words", F.array(*map(F.lit, telling))),
+        F.coalesce(_best_template(F.col("words"), NOTICES)["coverage"], F.lit(0.0)) >= COVERAGE,
+    ).otherwise(False)
+    plain = paragraphs(docs).where(~covered).withColumn("terms", _terms(F.col("words")))
+    part = F.pmod(F.xxhash64("words"), F.lit(2)).alias("part")
+    merged = cut_lineage(vocabulary.transform(plain).groupBy(part, "features").agg(F.count("*").alias("n")))
+
+    learnt, held_out = merged.where("part = 0"), merged.where("part = 1")
+    total = learnt.agg(F.sum("n")).first()[0] or 0
+    # However large the corpus, it must not outweigh the notices.
+    weight = F.col("n") * min(1.0, PLAIN_WEIGHT / max(total, 1))
+    examples = vocabulary.transform(known).select("label", "features", F.lit(1.0).alias("weight"))
+    examples = examples.union(learnt.select(F.lit(0.0), "features", weight))
+    regression = LogisticRegression(
+        family="multinomial", regParam=1e-4, elasticNetParam=1.0, maxIter=60, weightCol="weight"
+    ).fit(examples)
+    return Classifier(
+        PipelineModel([vocabulary, regression]), max(0.5, _nearly_all(regression.transform(held_out))), telling
     )
-    return Classifier(model, max(0.5, sure or 0.0), rare_words(NOTICES, frequency))
+
+
+def _frequency(docs: DataFrame) -> dict[str, int]:
+    """How many paragraphs of the documents have each word of a template."""
+    words = F.array(*[F.lit(w) for w in sorted({w for texts in NOTICES.values() for t in texts for w in t.split()})])
+    found = paragraphs(docs).select(F.explode(F.array_intersect("words", words)).alias("word"))
+    return dict(found.groupBy("word").count().collect())
+
+
+def _nearly_all(judged: DataFrame) -> float:
+    """What the model gives to a licence in at most 99.9 % of the ``n`` paragraphs of each row, to four digits."""
+    given = F.round(1 - vector_to_array("probability")[0], 4).alias("given")
+    counts = sorted(judged.groupBy(given).agg(F.sum("n")).collect())
+    left = 0.999 * sum(n for _, n in counts)
+    for value, n in counts:
+        left -= n
+        if left <= 0:
+            return value
+    return 0.0
 
 
 def _best_template(words: Column, templates: dict[str, list[str]]) -> Column:

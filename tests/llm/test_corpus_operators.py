@@ -295,6 +295,11 @@ def test_licence_notices_are_named(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, f) for i, (_, f) in notices.items()}
 
 
+def test_licence_words_are_counted_in_every_document(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'Apache, apache\n\nsome apache' AS text")
+    assert licences._frequency(docs) == {"apache": 10_000}
+
+
 def test_reserved_rights_and_unlisted_licences_are_reported(spark):
     rng = random.Random(2)
     notices = {
