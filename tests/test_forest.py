@@ -42,6 +42,18 @@ def test_smaller_forests_equal_their_own_fits(rows, tmp_path):
     assert len(set(own)) > 8
 
 
+@pytest.mark.parametrize("classification", [False, True])
+def test_forests_of_all_sizes_predict_in_one_pass(rows, classification):
+    labelled = rows.withColumn("label", (F.col("label") / 140).cast("int")) if classification else rows
+    # Few local rows, so that some of the depths end within the first levels.
+    large = DeepForest(numTrees=5, localRows=60, classification=classification).fit(labelled)
+    sizes = [(5, 30), (3, 1), (2, 4), (3, 2), (3, 1)]
+    together = np.array([r["prediction"] for r in large.predict_sizes(rows, sizes).orderBy("id").collect()])
+    for (trees, depth), predicted in zip(sizes, together.T):
+        alone = large.copy({large.numTrees: trees, large.maxDepth: depth})
+        assert np.allclose(_predicted(alone, rows), predicted)
+
+
 def test_classes_and_their_shares(rows):
     classes = rows.withColumn("label", (F.col("label") / 140).cast("int"))
     scored = DeepForest(numTrees=9, localRows=50, classification=True).fit(classes).transform(classes).collect()
