@@ -6,6 +6,7 @@ import datetime as dt
 
 from lathe.operators import inference_log
 from lathe.operators import training as tr
+from lathe.operators.features import fit_state
 
 
 def test_null_group_keeps_its_quartiles(spark):
@@ -31,6 +32,15 @@ def test_every_account_is_vectorised_when_features_are_missing(spark):
     assert len(vectors) == 6 and all(v == v for r in vectors for v in r["features"].toArray())
 
 
+def test_state_fitted_before_gives_the_same_vectors(spark):
+    rows = [(i, "basic" if i % 2 else None, 10.0 * i, i if i % 3 else None, i + 1, 5.0) for i in range(1, 8)]
+    schema = "account_id long, plan_type string, monthly_spend double, tenure_months int, n_orders long, target double"
+    splits = {"train": spark.createDataFrame(rows, schema)}
+    state = fit_state(splits["train"], fill_cols=tr.FILLED)
+    fitted, given = (tr.prepare_accounts(splits, "target", state=s).splits["train"].collect() for s in (None, state))
+    assert {r["account_id"]: r for r in given} == {r["account_id"]: r for r in fitted}
+
+
 def test_draw_never_returns_fewer_trials_than_asked():
     points = tr.draw(tr.LINEAR_GRID, 10, 1)
     assert len(points) == 10 and {p["reg_param"] for p in points} == {0.0, 0.01, 0.1, 1.0}

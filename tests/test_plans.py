@@ -35,6 +35,11 @@ def test_split_rank_is_partitioned_by_bucket(spark, tables):
     assert "SinglePartition" not in plan
 
 
+def test_split_needs_no_table_of_buckets(spark, tables):
+    accounts = spark.read.parquet(f"{tables}/accounts.parquet")
+    assert "Join" not in plan_of(spl.assign_splits(accounts, "account_id"))
+
+
 def test_filters_and_columns_reach_the_scan(spark, tables):
     plan = plan_of(mon.successful_requests(spark, tables))
     assert "EqualTo(status_code,200)" in plan
